@@ -18,9 +18,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearhouse.plans import checks, explore, gold, reports, silver
+from gearhouse.plans import checks, explore, gold, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts
-from gearhouse.sources.store import load_time
+from gearhouse.sources.schemas import FEEDS
+from gearhouse.sources.store import Warehouse, load_time, scratch_root
 
 #: Default reporting date of the jobs.
 REPORT_DATE = dt.date(2025, 1, 1)
@@ -69,6 +70,21 @@ class WarehouseRun:
     def report_products(self) -> DataFrame:
         return reports.report_products(self.fact, self.dim_products, self.as_of)
 
+    def relations(self) -> dict[tuple[str, str], DataFrame]:
+        """The seventeen warehouse relations of this run, keyed by (layer, name)."""
+        rel = {("bronze", t): self.bronze[t] for t in FEEDS}
+        rel.update({("silver", t): self.silver[t] for t in FEEDS})
+        rel.update(
+            {
+                ("gold", "dim_customers"): self.dim_customers,
+                ("gold", "dim_products"): self.dim_products,
+                ("gold", "fact_sales"): self.fact,
+                ("gold", "report_customers"): self.report_customers,
+                ("gold", "report_products"): self.report_products,
+            }
+        )
+        return rel
+
 
 def _customers_only(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
     r = WarehouseRun(spark, source_dir, as_of)
@@ -398,3 +414,44 @@ def bronze_quality_audit(spark: SparkSession, source_dir: str, as_of: dt.date =
     """Row counts of the row-level checks on the raw tables."""
     r = WarehouseRun(spark, source_dir, as_of)
     return checks.audit(checks.bronze_checks(r.bronze, as_of), profiles=())
+
+
+# --- layer loads and relation reports -------------------------------------------
+
+
+def load_silver(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None
+) -> DataFrame:
+    """Rebuild the six silver tables from the extracts as bronze; returns stored row counts.
+
+    Tables are written under ``root`` (default: a fresh folder under the
+    session's checkpoint folder).
+    """
+    wh = Warehouse(root or scratch_root(spark))
+    return warehouse.load_silver(spark, read_extracts(spark, source_dir), wh, as_of)
+
+
+def publish_gold(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None,
+    namespace: str = "gold",
+) -> DataFrame:
+    """Load silver, then store and register the star schema and reports; returns stored row counts."""
+    wh = Warehouse(root or scratch_root(spark))
+    warehouse.load_silver(spark, read_extracts(spark, source_dir), wh, as_of)
+    return warehouse.publish_gold(spark, warehouse.read_layer(spark, wh, "silver"), wh, as_of, namespace)
+
+
+def table_inventory(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Row counts of the seventeen bronze, silver and gold relations."""
+    return warehouse.table_inventory(WarehouseRun(spark, source_dir, as_of).relations())
+
+
+def column_profile(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Every column of every warehouse relation with position, type and NULL count."""
+    return warehouse.column_profile(WarehouseRun(spark, source_dir, as_of).relations())
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Row counts and sales totals reconciled between the layers and reports."""
+    r = WarehouseRun(spark, source_dir, as_of)
+    return warehouse.reconcile_layers(r.bronze, r.silver, r.fact, r.report_customers, r.report_products)

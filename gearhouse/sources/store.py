@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS: tuple[str, ...] = ("bronze", "silver", "gold")
@@ -51,9 +51,15 @@ def scratch_root(spark: SparkSession, prefix: str = "gearhouse") -> str:
     return f"{base}/{prefix}-{uuid.uuid4().hex}"
 
 
-def stamp_load(df: DataFrame, loaded_at: dt.datetime, column: str = "dwh_create_date") -> DataFrame:
-    """Append the load stamp, one ``timestamp_ntz`` value for every row of a run."""
-    return df.withColumn(column, F.lit(loaded_at.replace(tzinfo=None)).cast("timestamp_ntz"))
+def stamp_load(df: DataFrame, loaded_at: dt.datetime | Column, column: str = "dwh_create_date") -> DataFrame:
+    """Append the load stamp as ``timestamp_ntz``.
+
+    A ``datetime`` gives one value for every row of a run; a Column (such as
+    ``localtimestamp()``, which a streaming query evaluates once per
+    micro-batch) is used as given.
+    """
+    value = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at.replace(tzinfo=None))
+    return df.withColumn(column, value.cast("timestamp_ntz"))
 
 
 def load_time() -> dt.datetime:
