@@ -14,8 +14,16 @@ def parse_yyyymmdd(c: ColumnOrName) -> Column:
     NULL when the number is NULL, 0, not exactly eight characters as text
     (negative numbers included) or not a real calendar date.
     """
-    s = _col(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    # Eight characters as text means 10000000..99999999 (negatives fail the
+    # parse anyway).  The digits are split arithmetically and the day is
+    # checked against the month's length, so no string is built or parsed.
+    n = _col(c)
+    year = F.call_function("div", n, F.lit(10000))
+    month = F.call_function("div", n, F.lit(100)) % 100
+    day = n % 100
+    month_ok = (n >= 10000000) & (n <= 99999999) & month.between(1, 12)
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(1, month_end), F.make_date(year, month, day)))
 
 
 def months_between_calendar(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -51,13 +51,23 @@ def standardize_country(df: DataFrame, col: str, mapping: Mapping[str, str] = CO
     return _replace(df, {col: _standardize_country(col, mapping)})
 
 
+def category_code(key: Column) -> Column:
+    """``CC_SS`` from a product key ``CC-SS-rest``: first five characters, dashes as underscores."""
+    return F.replace(F.substring(key, 1, 5), F.lit("-"), F.lit("_"))
+
+
+def product_number(key: Column) -> Column:
+    """The product number of a key ``CC-SS-rest``: character 7 onwards (empty if shorter)."""
+    return F.substring(key, 7, 1 << 30)
+
+
 def split_product_key(df: DataFrame, col: str = "prd_key", cat_col: str = "cat_id") -> DataFrame:
     """Split ``CC-SS-rest`` into ``cat_id`` (``CC_SS``) and the product number ``rest``.
 
     ``cat_id`` is inserted right after the first column.
     """
-    cat = F.replace(F.substring(col, 1, 5), F.lit("-"), F.lit("_")).alias(cat_col)
-    rest = F.substring(col, 7, 1 << 30).alias(col)
+    cat = category_code(F.col(col)).alias(cat_col)
+    rest = product_number(F.col(col)).alias(col)
     cols = [F.col(c) if c != col else rest for c in df.columns]
     return df.select(cols[0], cat, *cols[1:])
 
@@ -83,17 +93,22 @@ def repair_amounts(df: DataFrame, sales: str = "sls_sales", qty: str = "sls_quan
     Products are taken in 64 bits so that they cannot overflow.
     """
     s, q, p = F.col(sales), F.col(qty), F.col(price)
-    q64, p64, s64 = q.cast("bigint"), p.cast("bigint"), s.cast("bigint")
-    new_sales = (
-        F.when(s.isNull() | (s <= 0) | (s64 != q64 * F.abs(p64)), (q64 * p64).cast("int"))
-        .otherwise(s)
-    )
-    new_price = (
+    return _replace(df, {sales: repaired_sales(s, q, p), price: repaired_price(s, q, p)})
+
+
+def repaired_sales(s: Column, q: Column, p: Column) -> Column:
+    """Sales amount rebuilt as ``q * p`` when missing, not positive or not ``q * abs(p)``."""
+    q64, p64 = q.cast("bigint"), p.cast("bigint")
+    return F.when(s.isNull() | (s <= 0) | (s.cast("bigint") != q64 * F.abs(p64)), (q64 * p64).cast("int")).otherwise(s)
+
+
+def repaired_price(s: Column, q: Column, p: Column) -> Column:
+    """Price rebuilt as ``s div q`` when missing or 0; negative prices negated."""
+    return (
         F.when(p.isNull() | (p == 0), F.when(q != 0, F.call_function("div", s, q)).cast("int"))
-        .when(p < 0, (-p64).cast("int"))
+        .when(p < 0, (-p.cast("bigint")).cast("int"))
         .otherwise(p)
     )
-    return _replace(df, {sales: new_sales, price: new_price})
 
 
 def strip_key_prefix(df: DataFrame, col: str, max_len: int = 10, drop: int = 3) -> DataFrame:

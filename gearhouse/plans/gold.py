@@ -11,6 +11,7 @@ or the NULL key shared by orphan lines) is split by the skew-join handling.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -118,8 +119,15 @@ class Star:
 
 
 def build(silver: dict[str, DataFrame]) -> Star:
-    """Dimensions (materialised once, numbered) and the fact over them."""
-    customers_dim = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products_dim = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = fact_sales(silver["crm_sales_details"], customers_dim, products_dim)
-    return Star(customers_dim, products_dim, fact)
+    """Dimensions (materialised once, numbered) and the fact over them.
+
+    The two dimensions do not depend on each other, so their numbering jobs
+    are submitted at the same time and share the cluster.
+    """
+    c, d, loc = silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+    p, cat, s = silver["crm_prd_info"], silver["erp_px_cat_g1v2"], silver["crm_sales_details"]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers_job = pool.submit(dim_customers, c, d, loc)
+        products_job = pool.submit(dim_products, p, cat)
+        customers_dim, products_dim = customers_job.result(), products_job.result()
+    return Star(customers_dim, products_dim, fact_sales(s, customers_dim, products_dim))

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gearhouse.plans import checks, explore, gold, reports, silver, warehouse
-from gearhouse.sources.feeds import read_extracts
+from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
 from gearhouse.sources.store import Warehouse, load_time, scratch_root
 
@@ -27,6 +27,18 @@ from gearhouse.sources.store import Warehouse, load_time, scratch_root
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
+class _Lazy(dict):
+    """A mapping that builds each table on first access, so a job only reads what it uses."""
+
+    def __init__(self, build) -> None:
+        super().__init__()
+        self._build = build
+
+    def __missing__(self, key: str) -> DataFrame:
+        value = self[key] = self._build(key)
+        return value
+
+
 class WarehouseRun:
     """Lazily derived layers of one run over raw extracts."""
 
@@ -40,11 +52,8 @@ class WarehouseRun:
         self.spark = spark
         self.as_of = as_of
         self.loaded_at = loaded_at or load_time()
-        self.bronze = read_extracts(spark, source_dir)
-
-    @cached_property
-    def silver(self) -> dict[str, DataFrame]:
-        return silver.build(self.bronze, self.as_of, self.loaded_at)
+        self.bronze = _Lazy(lambda t: read_table(spark, source_dir, t))
+        self.silver = _Lazy(lambda t: silver.table(t, self.bronze[t], self.as_of, self.loaded_at))
 
     @cached_property
     def star(self) -> gold.Star:

@@ -10,10 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearhouse.functions import join_key
+from gearhouse.functions import (
+    decode,
+    join_key,
+    parse_yyyymmdd,
+    remove_char,
+    standardize_country,
+    strip_long_prefix,
+    trim_spaces,
+)
 from gearhouse.operators import cleanse
 from gearhouse.operators.windows import derive_end_dates, latest_per_key
 from gearhouse.sources.store import stamp_load
@@ -26,7 +34,7 @@ CUSTOMER_COLUMNS = [
 ]
 
 
-def customers(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def customers(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
     """Cleansed CRM customers, one row per non-NULL ``cst_id``.
 
     The newest record wins (NULL dates lose); ties go to the record that sorts
@@ -40,9 +48,15 @@ def customers(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         [F.col("cst_create_date").desc_nulls_last()]
         + [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS[1:6]],
     )
-    cleaned = newest.transform(lambda d: cleanse.trim_columns(d, ["cst_firstname", "cst_lastname"]))
-    cleaned = cleanse.map_codes(cleaned, "cst_marital_status", cleanse.MARITAL_STATUS)
-    cleaned = cleanse.map_codes(cleaned, "cst_gndr", cleanse.CRM_GENDER)
+    cleaned = newest.select(
+        "cst_id",
+        "cst_key",
+        trim_spaces("cst_firstname").alias("cst_firstname"),
+        trim_spaces("cst_lastname").alias("cst_lastname"),
+        decode("cst_marital_status", cleanse.MARITAL_STATUS).alias("cst_marital_status"),
+        decode("cst_gndr", cleanse.CRM_GENDER).alias("cst_gndr"),
+        "cst_create_date",
+    )
     return stamp_load(cleaned, loaded_at)
 
 
@@ -53,63 +67,86 @@ def products(bronze: DataFrame) -> DataFrame:
     ignoring case and trailing spaces) before the key is split into its
     category and product-number parts; the stored end date is discarded.
     """
+    start = F.col("prd_start_dt").cast("date")
     df = bronze.select(
-        "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        "prd_id",
+        cleanse.category_code(F.col("prd_key")).alias("cat_id"),
+        cleanse.product_number(F.col("prd_key")).alias("prd_key"),
+        trim_spaces("prd_nm").alias("prd_nm"),
+        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        decode("prd_line", cleanse.PRODUCT_LINE).alias("prd_line"),
+        start.alias("prd_start_dt"),
+        join_key("prd_key").alias("__history"),
     )
-    df = derive_end_dates(df, join_key("prd_key"), "prd_start_dt", "prd_id", "prd_end_dt")
-    df = cleanse.split_product_key(df, "prd_key", "cat_id")
-    df = cleanse.trim_columns(df, ["prd_nm"])
-    df = cleanse.fill_missing(df, {"prd_cost": 0})
-    df = cleanse.map_codes(df, "prd_line", cleanse.PRODUCT_LINE)
-    return df.select("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt")
+    return derive_end_dates(df, F.col("__history"), "prd_start_dt", "prd_id", "prd_end_dt").drop("__history")
 
 
-def sales(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def sales(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
     """Cleansed sales lines: three ``yyyymmdd`` numbers become dates, amounts are repaired.
 
     A pure projection: no shuffle, one output row per input row.
     """
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     df = bronze.select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
-        "sls_sales", "sls_quantity", "sls_price",
+        "sls_ord_num",
+        "sls_prd_key",
+        "sls_cust_id",
+        parse_yyyymmdd("sls_order_dt").alias("sls_order_dt"),
+        parse_yyyymmdd("sls_ship_dt").alias("sls_ship_dt"),
+        parse_yyyymmdd("sls_due_dt").alias("sls_due_dt"),
+        cleanse.repaired_sales(s, q, p).alias("sls_sales"),
+        "sls_quantity",
+        cleanse.repaired_price(s, q, p).alias("sls_price"),
     )
-    df = cleanse.parse_int_dates(df, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
-    df = cleanse.repair_amounts(df, "sls_sales", "sls_quantity", "sls_price")
     return stamp_load(df, loaded_at)
 
 
-def demographics(bronze: DataFrame, as_of: dt.date, loaded_at: dt.datetime) -> DataFrame:
+def demographics(bronze: DataFrame, as_of: dt.date, loaded_at: dt.datetime | Column) -> DataFrame:
     """Cleansed ERP demographics: legacy prefix stripped, impossible birth dates blanked, gender decoded."""
-    df = bronze.select("cid", "bdate", "gen")
-    df = cleanse.strip_key_prefix(df, "cid", 10, 3)
-    df = cleanse.null_out_of_range(df, "bdate", BIRTHDATE_FLOOR, as_of)
-    df = cleanse.map_codes(df, "gen", cleanse.ERP_GENDER)
+    bdate = F.col("bdate")
+    df = bronze.select(
+        strip_long_prefix("cid", 10, 3).alias("cid"),
+        F.when(bdate.between(F.lit(BIRTHDATE_FLOOR), F.lit(as_of)), bdate).alias("bdate"),
+        decode("gen", cleanse.ERP_GENDER).alias("gen"),
+    )
     return stamp_load(df, loaded_at)
 
 
-def locations(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def locations(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
     """Cleansed ERP locations: dashes removed from ids, countries standardised."""
-    df = bronze.select("cid", "cntry")
-    df = cleanse.remove_separator(df, "cid", "-")
-    df = cleanse.standardize_country(df, "cntry")
+    df = bronze.select(
+        remove_char("cid", "-").alias("cid"),
+        standardize_country("cntry", cleanse.COUNTRY).alias("cntry"),
+    )
     return stamp_load(df, loaded_at)
 
 
-def categories(bronze: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def categories(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
     """Cleansed category lookup: category, subcategory and maintenance trimmed."""
-    df = bronze.select("id", "cat", "subcat", "maintenance")
-    df = cleanse.trim_columns(df, ["cat", "subcat", "maintenance"])
+    df = bronze.select(
+        "id",
+        trim_spaces("cat").alias("cat"),
+        trim_spaces("subcat").alias("subcat"),
+        trim_spaces("maintenance").alias("maintenance"),
+    )
     return stamp_load(df, loaded_at)
 
 
+BUILDERS = {
+    "crm_cust_info": lambda df, as_of, stamp: customers(df, stamp),
+    "crm_prd_info": lambda df, as_of, stamp: products(df),
+    "crm_sales_details": lambda df, as_of, stamp: sales(df, stamp),
+    "erp_cust_az12": lambda df, as_of, stamp: demographics(df, as_of, stamp),
+    "erp_loc_a101": lambda df, as_of, stamp: locations(df, stamp),
+    "erp_px_cat_g1v2": lambda df, as_of, stamp: categories(df, stamp),
+}
+
+
+def table(name: str, bronze: DataFrame, as_of: dt.date, loaded_at: dt.datetime | Column) -> DataFrame:
+    """One silver table from its bronze table."""
+    return BUILDERS[name](bronze, as_of, loaded_at)
+
+
 def build(bronze: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """All six silver tables from the six bronze tables, sharing one load stamp."""
-    return {
-        "crm_cust_info": customers(bronze["crm_cust_info"], loaded_at),
-        "crm_prd_info": products(bronze["crm_prd_info"]),
-        "crm_sales_details": sales(bronze["crm_sales_details"], loaded_at),
-        "erp_cust_az12": demographics(bronze["erp_cust_az12"], as_of, loaded_at),
-        "erp_loc_a101": locations(bronze["erp_loc_a101"], loaded_at),
-        "erp_px_cat_g1v2": categories(bronze["erp_px_cat_g1v2"], loaded_at),
-    }
+    return {name: table(name, bronze[name], as_of, loaded_at) for name in BUILDERS}

@@ -38,8 +38,15 @@ def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one extract stored as ``<source_dir>/<table>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    """Read one extract stored as ``<source_dir>/<table>.parquet``.
+
+    The six feeds are read with their declared schema (nothing is inferred);
+    other tables with the schema stored in the files.
+    """
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    if table in FEEDS:
+        return spark.read.schema(bronze_schema(table)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_extracts(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = FEEDS) -> dict[str, DataFrame]:

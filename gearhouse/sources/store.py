@@ -36,13 +36,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a plan contains a sampled range partitioning whose result must
-    not change if a lost partition is recomputed.
+    not change if a lost partition is recomputed: later stages read the
+    stored files, never the lineage.  Unlike an RDD checkpoint, the stored
+    table carries file-size statistics, so the planner can broadcast it when
+    it is small and must shuffle it when it is not.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_root(spark: SparkSession, prefix: str = "gearhouse") -> str:
