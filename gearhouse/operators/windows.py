@@ -35,13 +35,42 @@ def derive_end_dates(
     """Rebuild validity intervals from start dates.
 
     Versions with the same ``history_key`` form one history, ordered by
-    ``start`` (NULL first) and then ``tiebreak``.  Each version ends the day
-    before the next version starts; the last version's end is NULL.  Any end
-    date already in ``df`` is replaced.
+    ``start`` (NULL first) and then ``tiebreak`` (NULL first).  Each version
+    ends the day before the next version starts; the last version's end is
+    NULL.  Any end date already in ``df`` is replaced.
+
+    This equals ``date_sub(lead(start) over (partition by history order by
+    start, tiebreak), 1)`` but never puts a whole history in one task.  Within
+    a (history, start) group every version but the last is followed by one
+    with the same start, so it ends the day before its own start; only the
+    group's last version needs the next distinct start.  So:
+
+    1. one aggregate per (history, start) finds the group's last version,
+       the greatest (tiebreak, row tag) pair, with partial aggregation before
+       the shuffle;
+    2. a window over those groups, one row per distinct start, finds the next
+       start; a history has at most one group per calendar day;
+    3. each version is joined to its group and takes its end.
+
+    The row tag is ``monotonically_increasing_id`` of the input, which is stable
+    when a lost partition is recomputed as long as ``df`` is read from files or
+    a stored table, as silver inputs are.
     """
-    w = Window.partitionBy(history_key).orderBy(F.col(start).asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(next_start, 1))
+    cols = [c for c in df.columns if c != end]
+    tagged = df.select(*cols, history_key.alias("__vh"), F.monotonically_increasing_id().alias("__vrow"))
+    groups = tagged.groupBy(F.col("__vh").alias("__vgroup"), F.col(start).alias("__vstart")).agg(
+        F.max(F.struct(F.col(tiebreak), F.col("__vrow")))["__vrow"].alias("__vlast")
+    )
+    by_start = Window.partitionBy("__vgroup").orderBy(F.col("__vstart").asc_nulls_first())
+    groups = groups.withColumn("__vnext", F.lead("__vstart").over(by_start))
+    joined = tagged.join(
+        groups,
+        F.col("__vh").eqNullSafe(F.col("__vgroup")) & F.col(start).eqNullSafe(F.col("__vstart")),
+    )
+    end_col = F.when(F.col("__vrow") == F.col("__vlast"), F.date_sub(F.col("__vnext"), 1)).otherwise(
+        F.date_sub(F.col(start), 1)
+    )
+    return joined.select(*cols, end_col.alias(end))
 
 
 def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column], seed: int = 17) -> DataFrame:

@@ -159,3 +159,27 @@ def test_report_products_profit_rule(spark):
     dim = spark.createDataFrame([(1, "W", "C", "S", 4)], "product_key bigint, product_name string, category string, subcategory string, cost int")
     p = reports.report_products(fact, dim, D(2002, 1, 1)).collect()[0]
     assert (p.total_orders, p.total_profit, p.avg_selling_price) == (1, 27, 10.0)
+
+
+def test_validity_on_one_hot_history_matches_lead(spark):
+    import collections
+
+    from pyspark.sql import Window
+
+    from gearhouse.functions import join_key
+    from gearhouse.operators.windows import derive_end_dates
+
+    # One product key holds almost every version: same-day starts, NULL ids and starts, repeated rows.
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 97 == 0, None).otherwise(F.col("id") % 3000).alias("prd_id"),
+        F.lit("AA-BB-HOT").alias("prd_key"),
+        F.when(F.col("id") % 89 == 0, None).otherwise(F.expr("date_add(date'2000-01-01', cast(id % 200 as int))")).alias("s"),
+    )
+    rows = rows.union(spark.createDataFrame([(1, "x-y-1", None), (1, "X-Y-1 ", None), (2, "x-y-1", D(2001, 1, 1))], "prd_id bigint, prd_key string, s date"))
+    got = derive_end_dates(rows, join_key("prd_key"), "s", "prd_id", "e")
+    w = Window.partitionBy(join_key("prd_key")).orderBy(F.col("s").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
+    want = rows.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    key = [join_key("prd_key"), "s", "prd_id", "e"]
+    assert collections.Counter(map(tuple, got.select(*key).collect())) == collections.Counter(
+        map(tuple, want.select(*key).collect())
+    )
