@@ -8,7 +8,6 @@ all and returns one row per check with its row count, as one Spark job.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -220,5 +219,3 @@ def bronze_checks(bronze: dict[str, DataFrame], as_of: dt.date) -> dict[str, Dat
         "check_category_spaces": check_category_spaces(cat),
     }
 
-
-CheckFn = Callable[..., DataFrame]

@@ -304,3 +304,59 @@ def approx_sales_quantiles(fact: DataFrame, products_dim: DataFrame) -> DataFram
             F.col("__q")[1].cast("int").alias("p90_sales"),
         )
     )
+
+
+# --- trends -----------------------------------------------------------------------
+
+
+def yearly_category_trend(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Revenue, quantity and distinct customers per order year and product category.
+
+    Dated lines only; lines without a product, and products without a category,
+    form the NULL category of their year.
+    """
+    dim = products_dim.select("product_key", "category")
+    return (
+        fact.filter(F.col("order_date").isNotNull())
+        .select(F.year("order_date").alias("order_year"), "product_key", "customer_key", "sales_amount", "quantity")
+        .join(dim, "product_key", "left")
+        .groupBy("order_year", "category")
+        .agg(
+            _sum64("sales_amount").alias("total_revenue"),
+            _sum64("quantity").alias("total_quantity"),
+            F.count_distinct("customer_key").alias("total_customers"),
+        )
+    )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Per order year: customers with a dated order, and how many of them order again the next year.
+
+    ``retention_rate`` is retained over active, to four decimals.  The last year
+    of the data has no following year yet, so its retained count is 0.
+    The join matches each (customer, year) with at most one (customer, year + 1),
+    so a customer active in many years adds one row per year, never a product.
+    """
+    active = (
+        fact.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", F.year("order_date").alias("order_year"))
+        .distinct()
+    )
+    following = active.select(F.col("customer_key").alias("__next_key"), (F.col("order_year") - 1).alias("__prev_year"))
+    return (
+        active.join(
+            following,
+            (F.col("customer_key") == F.col("__next_key")) & (F.col("order_year") == F.col("__prev_year")),
+            "left",
+        )
+        .groupBy("order_year")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.count("__next_key").alias("retained_customers"))
+        .select(
+            "order_year",
+            "active_customers",
+            "retained_customers",
+            F.round((F.col("retained_customers") / F.col("active_customers")).cast("decimal(18,6)"), 4)
+            .cast("double")
+            .alias("retention_rate"),
+        )
+    )

@@ -29,10 +29,6 @@ DIM_PRODUCT_COLUMNS = [
     "product_id", "product_number", "product_name", "category_id", "category", "subcategory", "maintenance",
     "cost", "line", "start_date",
 ]
-FACT_COLUMNS = [
-    "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date", "sales_amount",
-    "quantity", "price",
-]
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -464,3 +464,17 @@ def reconcile_layers(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
     """Row counts and sales totals reconciled between the layers and reports."""
     r = WarehouseRun(spark, source_dir, as_of)
     return warehouse.reconcile_layers(r.bronze, r.silver, r.fact, r.report_customers, r.report_products)
+
+
+# --- trends ---------------------------------------------------------------------
+
+
+def yearly_category_trend(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Revenue, quantity and distinct customers per order year and category."""
+    r = WarehouseRun(spark, source_dir, as_of)
+    return explore.yearly_category_trend(r.fact, r.dim_products)
+
+
+def customer_retention(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Customers active per order year and how many order again the next year."""
+    return explore.customer_retention(WarehouseRun(spark, source_dir, as_of).fact)
