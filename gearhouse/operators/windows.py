@@ -85,9 +85,12 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column], seed
     2. each row records its partition and its position in it, and the result
        is materialised, because range bounds are sampled and a recomputed
        partition must not move rows;
-    3. rows per partition are counted (one row per partition), turned into
-       offsets and broadcast; the number of partitions bounds their size;
-    4. key = offset of the partition + position + 1.
+    3. rows per partition are counted on the stored table (reading only the
+       partition column) and turned into offsets, as ``zipWithIndex`` does: one
+       number per partition, so their size is bounded by the partition count,
+       not by the data;
+    4. key = offset of the partition + position + 1, a projection over the
+       stored table, so readers see a plain scan with file statistics.
     """
     cols = df.columns
     ordered = df.orderBy(*order_by, F.rand(seed))
@@ -98,11 +101,13 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column], seed
             F.monotonically_increasing_id().alias(_POS),
         )
     )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _PART, (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias("__offset")
-    )
+    counts = dict(tagged.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    if not offsets:
+        return tagged.select(F.lit(None).cast("bigint").alias(name), *cols)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_PART) + 1)
     position = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), _PART).select(
-        (F.col("__offset") + position + F.lit(1)).cast("bigint").alias(name), *cols
-    )
+    return tagged.select((offset + position + F.lit(1)).cast("bigint").alias(name), *cols)
