@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gearhouse.functions import truncating_div
 from gearhouse.functions import months_between_calendar
 from gearhouse.operators.ranking import ranked, top_k
+from gearhouse.plans.gold import enrich
 
 
 def _sum64(c: str) -> Column:
@@ -85,9 +86,8 @@ def _sales_per_product(fact: DataFrame) -> DataFrame:
 
 def _by_product_attributes(fact: DataFrame, products_dim: DataFrame, attrs: list[str]) -> DataFrame:
     per_product = _sales_per_product(fact)
-    dim = products_dim.select("product_key", *attrs)
     return (
-        per_product.join(dim, "product_key", "left")
+        enrich(per_product, products_dim, "product_key", attrs)
         .groupBy(*attrs)
         .agg(F.sum("__sales").alias("total_revenue"), F.sum("__qty").alias("total_quantity"))
     )
@@ -114,10 +114,9 @@ def revenue_by_product_line(fact: DataFrame, products_dim: DataFrame) -> DataFra
 
 def revenue_by_country(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Revenue, distinct orders and quantity per customer country."""
-    dim = customers_dim.select("customer_key", "country")
+    lines = fact.select("customer_key", "order_number", "sales_amount", "quantity")
     return (
-        fact.select("customer_key", "order_number", "sales_amount", "quantity")
-        .join(dim, "customer_key", "left")
+        enrich(lines, customers_dim, "customer_key", ["country"])
         .groupBy("country")
         .agg(
             _sum64("sales_amount").alias("total_revenue"),
@@ -198,9 +197,8 @@ def key_measures(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFr
 
 def _revenue_by_product_name(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
     per_product = fact.groupBy("product_key").agg(_sum64("sales_amount").alias("__sales"))
-    names = products_dim.select("product_key", "product_name")
     return (
-        per_product.join(names, "product_key", "left")
+        enrich(per_product, products_dim, "product_key", ["product_name"])
         .groupBy("product_name")
         .agg(F.sum("__sales").alias("total_revenue"))
     )
@@ -234,8 +232,7 @@ def top_customers(fact: DataFrame, customers_dim: DataFrame, n: int = 10) -> Dat
     per_customer = fact.groupBy("customer_key").agg(_sum64("sales_amount").alias("total_revenue"))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()]
     best = top_k(per_customer, order, n)
-    names = customers_dim.select("customer_key", "first_name", "last_name")
-    return best.join(names, "customer_key", "left").select(
+    return enrich(best, customers_dim, "customer_key", ["first_name", "last_name"]).select(
         "customer_key", "first_name", "last_name", "total_revenue"
     )
 
@@ -290,11 +287,9 @@ def approx_monthly_customers(fact: DataFrame) -> DataFrame:
 
 def approx_sales_quantiles(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per category."""
-    dim = products_dim.select("product_key", "category")
     q = F.percentile_approx("sales_amount", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        fact.select("product_key", "sales_amount")
-        .join(dim, "product_key", "left")
+        enrich(fact.select("product_key", "sales_amount"), products_dim, "product_key", ["category"])
         .groupBy("category")
         .agg(q.alias("__q"), F.count("sales_amount").alias("__n"))
         .filter(F.col("__n") > 0)
@@ -315,11 +310,11 @@ def yearly_category_trend(fact: DataFrame, products_dim: DataFrame) -> DataFrame
     Dated lines only; lines without a product, and products without a category,
     form the NULL category of their year.
     """
-    dim = products_dim.select("product_key", "category")
+    lines = fact.filter(F.col("order_date").isNotNull()).select(
+        F.year("order_date").alias("order_year"), "product_key", "customer_key", "sales_amount", "quantity"
+    )
     return (
-        fact.filter(F.col("order_date").isNotNull())
-        .select(F.year("order_date").alias("order_year"), "product_key", "customer_key", "sales_amount", "quantity")
-        .join(dim, "product_key", "left")
+        enrich(lines, products_dim, "product_key", ["category"])
         .groupBy("order_year", "category")
         .agg(
             _sum64("sales_amount").alias("total_revenue"),

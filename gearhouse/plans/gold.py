@@ -105,6 +105,16 @@ def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     )
 
 
+def enrich(lines: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Attach dimension attributes to rows keyed by a surrogate key (left join).
+
+    Rows whose key is NULL or unknown keep NULL attributes, so orphans later
+    form one NULL group.  Only the key and the requested attributes of the
+    dimension are read.
+    """
+    return lines.join(dim.select(key, *cols), key, "left")
+
+
 @dataclass(frozen=True)
 class Star:
     """The three star-schema relations of one run, so keys agree between them."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gearhouse.functions import months_between_calendar, round_half_away, space_concat, truncating_div
 from gearhouse.functions import years_between_calendar
 from gearhouse.operators.cleanse import assign_segments
+from gearhouse.plans.gold import enrich
 
 
 def age_band(age) -> F.Column:
@@ -70,8 +71,7 @@ def report_customers(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date)
             F.min("order_date").alias("first_order_date"),
         )
     )
-    dim = customers_dim.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
-    joined = per_customer.join(dim, "customer_key", "left")
+    joined = enrich(per_customer, customers_dim, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"])
     age = years_between_calendar(F.col("birthdate"), as_of_col).cast("int")
     lifespan = months_between_calendar(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     staged = joined.select(
@@ -137,8 +137,7 @@ def report_products(fact: DataFrame, products_dim: DataFrame, as_of: dt.date) ->
         .join(buyers, F.col("product_key").eqNullSafe(F.col("__bk")))
         .drop("__ok", "__bk")
     )
-    dim = products_dim.select("product_key", "product_name", "category", "subcategory", "cost")
-    joined = per_product.join(dim, "product_key", "left")
+    joined = enrich(per_product, products_dim, "product_key", ["product_name", "category", "subcategory", "cost"])
     lifespan = months_between_calendar(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     staged = joined.select(
         "product_key",
