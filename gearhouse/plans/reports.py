@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gearhouse.functions import months_between_calendar, round_half_away, space_concat, truncating_div
 from gearhouse.functions import years_between_calendar
+from gearhouse.operators.aggregates import with_distinct_counts
 from gearhouse.operators.cleanse import assign_segments
 from gearhouse.plans.gold import enrich
 
@@ -114,28 +115,18 @@ def report_products(fact: DataFrame, products_dim: DataFrame, as_of: dt.date) ->
     """One row per product with sales, undated lines included; lines without a product form one NULL-key row."""
     as_of_col = F.lit(as_of)
     unit_price = F.when(F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity"))
-    totals = fact.groupBy("product_key").agg(
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.avg(unit_price).alias("mean_unit_price"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("order_date").alias("last_order_date"),
-        F.min("order_date").alias("first_order_date"),
-    )
-    # The two distinct counts run as separate (key, value) de-duplications, each
-    # shuffling only distinct pairs, instead of one Expand that triples every line.
-    orders = (
-        fact.select(F.col("product_key").alias("__ok"), "order_number").distinct()
-        .groupBy("__ok").agg(F.count("order_number").alias("total_orders"))
-    )
-    buyers = (
-        fact.select(F.col("product_key").alias("__bk"), "customer_key").distinct()
-        .groupBy("__bk").agg(F.count("customer_key").alias("total_customers"))
-    )
-    per_product = (
-        totals.join(orders, F.col("product_key").eqNullSafe(F.col("__ok")))
-        .join(buyers, F.col("product_key").eqNullSafe(F.col("__bk")))
-        .drop("__ok", "__bk")
+    per_product = with_distinct_counts(
+        fact,
+        ["product_key"],
+        [
+            F.sum("sales_amount").cast("bigint").alias("total_sales"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.avg(unit_price).alias("mean_unit_price"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max("order_date").alias("last_order_date"),
+            F.min("order_date").alias("first_order_date"),
+        ],
+        {"total_orders": "order_number", "total_customers": "customer_key"},
     )
     joined = enrich(per_product, products_dim, "product_key", ["product_name", "category", "subcategory", "cost"])
     lifespan = months_between_calendar(F.col("first_order_date"), F.col("last_order_date")).cast("int")

@@ -34,3 +34,17 @@ def test_yearly_category_trend(spark):
     dim = spark.createDataFrame([(1, "Bikes"), (2, "Bikes")], "product_key bigint, category string")
     got = {(r.order_year, r.category): tuple(r)[2:] for r in explore.yearly_category_trend(fact, dim).collect()}
     assert got == {(2020, "Bikes"): (15, 3, 1), (2020, None): (7, 1, 1), (2021, "Bikes"): (None, 1, 1)}
+
+
+def test_with_distinct_counts_matches_count_distinct(spark):
+    from pyspark.sql import functions as F
+
+    from gearhouse.operators.aggregates import with_distinct_counts
+
+    rows = [("a", "o1", 1, 5), ("a", "o1", 2, 5), ("a", None, None, 1), (None, "o2", 1, 2), (None, "o2", None, 2), ("b", "o3", 3, None)]
+    df = spark.createDataFrame(rows, "k string, o string, c bigint, v int")
+    got = with_distinct_counts(df, ["k"], [F.sum("v").alias("s")], {"orders": "o", "buyers": "c"})
+    want = df.groupBy("k").agg(F.sum("v").alias("s"), F.count_distinct("o").alias("orders"), F.count_distinct("c").alias("buyers"))
+    assert sorted(map(tuple, got.select("k", "s", "orders", "buyers").collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr
+    )
