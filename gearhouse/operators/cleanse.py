@@ -90,7 +90,9 @@ def repair_amounts(df: DataFrame, sales: str = "sls_sales", qty: str = "sls_quan
     * a price that is NULL or 0 becomes ``sales div qty`` (NULL if ``qty`` is 0);
       a negative price is negated.
 
-    Products are taken in 64 bits so that they cannot overflow.
+    Products are taken in 64 bits so that they cannot overflow; a rebuilt
+    value that does not fit the 32-bit column becomes NULL (and is then
+    reported by the amount check) instead of failing the whole load.
     """
     s, q, p = F.col(sales), F.col(qty), F.col(price)
     return _replace(df, {sales: repaired_sales(s, q, p), price: repaired_price(s, q, p)})
@@ -99,14 +101,14 @@ def repair_amounts(df: DataFrame, sales: str = "sls_sales", qty: str = "sls_quan
 def repaired_sales(s: Column, q: Column, p: Column) -> Column:
     """Sales amount rebuilt as ``q * p`` when missing, not positive or not ``q * abs(p)``."""
     q64, p64 = q.cast("bigint"), p.cast("bigint")
-    return F.when(s.isNull() | (s <= 0) | (s.cast("bigint") != q64 * F.abs(p64)), (q64 * p64).cast("int")).otherwise(s)
+    return F.when(s.isNull() | (s <= 0) | (s.cast("bigint") != q64 * F.abs(p64)), (q64 * p64).try_cast("int")).otherwise(s)
 
 
 def repaired_price(s: Column, q: Column, p: Column) -> Column:
     """Price rebuilt as ``s div q`` when missing or 0; negative prices negated."""
     return (
-        F.when(p.isNull() | (p == 0), F.when(q != 0, F.call_function("div", s, q)).cast("int"))
-        .when(p < 0, (-p.cast("bigint")).cast("int"))
+        F.when(p.isNull() | (p == 0), F.when(q != 0, F.call_function("div", s, q)).try_cast("int"))
+        .when(p < 0, (-p.cast("bigint")).try_cast("int"))
         .otherwise(p)
     )
 

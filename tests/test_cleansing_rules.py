@@ -39,9 +39,15 @@ def test_repair_amounts(spark):
 
 
 def test_repair_amounts_does_not_overflow(spark):
-    df = spark.createDataFrame([(1, 2_000_000_000, 2, 1_000_000_000)], "i int, sls_sales int, sls_quantity int, sls_price int")
-    row = cleanse.repair_amounts(df).collect()[0]
-    assert row.sls_sales == 2_000_000_000 and row.sls_price == 1_000_000_000
+    df = spark.createDataFrame(
+        [(1, 2_000_000_000, 2, 1_000_000_000), (2, None, 3, 1_000_000_000), (3, 5, 1, -2_147_483_648)],
+        "i int, sls_sales int, sls_quantity int, sls_price int",
+    )
+    rows = {r.i: (r.sls_sales, r.sls_price) for r in cleanse.repair_amounts(df).collect()}
+    assert rows[1] == (2_000_000_000, 1_000_000_000)
+    # A rebuilt value beyond 32 bits becomes NULL rather than failing the load.
+    assert rows[2] == (None, 1_000_000_000)
+    assert rows[3] == (-2_147_483_648, None)
 
 
 def test_code_tables(spark):
