@@ -2,7 +2,7 @@
 
 ``refresh`` runs the whole chain in dependency order:
 
-1. ``load_bronze``   - parse all six CSV feeds in full, then replace the bronze tables;
+1. ``load_bronze``   - parse all six CSV feeds in full into staging, then replace the bronze tables;
 2. ``load_silver``   - rebuild the six silver tables from bronze with one load stamp;
 3. ``publish_gold``  - store both dimensions, then the fact over the stored
    dimensions, then both reports, and register the five relations by name;
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from gearhouse.plans import checks, gold, reports, silver
 from gearhouse.sources.feeds import read_feeds
-from gearhouse.sources.schemas import FEEDS, GOLD_RELATIONS
-from gearhouse.sources.store import Warehouse, load_time
+from gearhouse.sources.schemas import FEEDS, GOLD_RELATIONS, bronze_schema
+from gearhouse.sources.store import Warehouse, load_time, scratch_root
 
 SILVER_NAMES = FEEDS
 AUDIT_TABLE = "quality_audit"
@@ -53,16 +53,18 @@ def stored_counts(spark: SparkSession, wh: Warehouse, layer: str, tables: tuple[
 def load_bronze(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehouse) -> DataFrame:
     """Replace the six bronze tables with typed copies of the CSV feeds.
 
-    All six feeds are first parsed in full (Spark's ``noop`` sink forces every
-    field through the declared schema; a malformed line fails the job in
-    ``FAILFAST`` mode) before any table is touched, so a bad feed leaves every
-    bronze table as it was.  Returns ``table_name, row_count`` of the stored tables.
+    Each feed is parsed once, in full, into Parquet in the shared scratch
+    folder; a malformed line fails that write (``FAILFAST``) before any bronze
+    table is touched, so a bad feed leaves every bronze table as it was.  Only
+    when all six are staged are the bronze tables replaced from the staged
+    Parquet, which is much cheaper to read than CSV.  Returns
+    ``table_name, row_count`` of the stored tables.
     """
-    feeds = read_feeds(spark, feed_paths)
-    for df in feeds.values():
-        df.write.format("noop").mode("overwrite").save()
-    for table, df in feeds.items():
-        wh.write(df, "bronze", table)
+    staging = scratch_root(spark, "bronze-staging")
+    for table, df in read_feeds(spark, feed_paths).items():
+        df.write.parquet(f"{staging}/{table}")
+    for table in FEEDS:
+        wh.write(spark.read.schema(bronze_schema(table)).parquet(f"{staging}/{table}"), "bronze", table)
     return stored_counts(spark, wh, "bronze", FEEDS, "table_name")
 
 
