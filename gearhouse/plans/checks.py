@@ -121,16 +121,9 @@ def check_product_number_repeats(products_dim: DataFrame) -> DataFrame:
 
 # --- audits ---------------------------------------------------------------------
 
+#: Checks that list values for a person to review rather than report faults.
 PROFILES = ("profile_marital_status", "profile_product_line", "profile_gender", "profile_country", "profile_maintenance")
 
-AUDIT_ORDER = (
-    "check_customer_id", "check_customer_key_spaces", "profile_marital_status", "check_product_id",
-    "check_product_name_spaces", "check_product_cost", "profile_product_line", "check_product_dates",
-    "check_raw_due_dates", "check_sales_dates", "check_sales_amounts", "check_birthdates", "profile_gender",
-    "profile_country", "check_category_spaces", "profile_maintenance", "check_customer_surrogate",
-    "check_product_surrogate", "check_orphan_sales", "check_customer_id_repeats", "check_product_number_repeats",
-)
-
 
 def warehouse_checks(
     bronze: dict[str, DataFrame],
