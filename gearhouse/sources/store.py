@@ -47,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_root(spark: SparkSession, prefix: str = "gearhouse") -> str:
@@ -63,8 +63,11 @@ def stamp_load(df: DataFrame, loaded_at: dt.datetime | Column, column: str = "dw
     ``localtimestamp()``, which a streaming query evaluates once per
     micro-batch) is used as given.
     """
-    value = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at.replace(tzinfo=None))
-    return df.withColumn(column, value.cast("timestamp_ntz"))
+    if isinstance(loaded_at, Column):
+        return df.withColumn(column, loaded_at.cast("timestamp_ntz"))
+    # Through text, so the wall-clock value does not pass through any time zone.
+    text = loaded_at.replace(tzinfo=None).isoformat(sep=" ")
+    return df.withColumn(column, F.lit(text).cast("timestamp_ntz"))
 
 
 def load_time() -> dt.datetime:
