@@ -16,7 +16,8 @@ same relations.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def _row_count(df: DataFrame, label_cols: Mapping[str, str]) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(*labels, "row_count")
 
 
+def _run_together(writes: list[Callable[[], None]]) -> None:
+    """Submit independent writes at the same time so small tables share the cluster.
+
+    Every write is waited for; the first failure is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -61,10 +73,14 @@ def load_bronze(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehous
     ``table_name, row_count`` of the stored tables.
     """
     staging = scratch_root(spark, "bronze-staging")
-    for table, df in read_feeds(spark, feed_paths).items():
-        df.write.parquet(f"{staging}/{table}")
-    for table in FEEDS:
-        wh.write(spark.read.schema(bronze_schema(table)).parquet(f"{staging}/{table}"), "bronze", table)
+    feeds = read_feeds(spark, feed_paths)
+    _run_together([lambda t=t: feeds[t].write.parquet(f"{staging}/{t}") for t in FEEDS])
+    _run_together(
+        [
+            lambda t=t: wh.write(spark.read.schema(bronze_schema(t)).parquet(f"{staging}/{t}"), "bronze", t)
+            for t in FEEDS
+        ]
+    )
     return stored_counts(spark, wh, "bronze", FEEDS, "table_name")
 
 
@@ -88,8 +104,7 @@ def load_silver(
     """
     stamp = loaded_at or load_time()
     tables = silver.build(dict(bronze), as_of, stamp)
-    for name in SILVER_NAMES:
-        wh.write(tables[name], "silver", name)
+    _run_together([lambda n=n: wh.write(tables[n], "silver", n) for n in SILVER_NAMES])
     return stored_counts(spark, wh, "silver", SILVER_NAMES, "table_name")
 
 
@@ -110,14 +125,24 @@ def publish_gold(
     stored fact and dimensions.  Returns ``relation_name, row_count``.
     """
     s = dict(silver_tables)
-    wh.write(gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers")
-    wh.write(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products")
+    _run_together(
+        [
+            lambda: wh.write(
+                gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers"
+            ),
+            lambda: wh.write(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products"),
+        ]
+    )
     customers_dim = wh.read(spark, "gold", "dim_customers")
     products_dim = wh.read(spark, "gold", "dim_products")
     wh.write(gold.fact_sales(s["crm_sales_details"], customers_dim, products_dim), "gold", "fact_sales")
     fact = wh.read(spark, "gold", "fact_sales")
-    wh.write(reports.report_customers(fact, customers_dim, as_of), "gold", "report_customers")
-    wh.write(reports.report_products(fact, products_dim, as_of), "gold", "report_products")
+    _run_together(
+        [
+            lambda: wh.write(reports.report_customers(fact, customers_dim, as_of), "gold", "report_customers"),
+            lambda: wh.write(reports.report_products(fact, products_dim, as_of), "gold", "report_products"),
+        ]
+    )
     wh.register(spark, namespace, "gold", GOLD_RELATIONS)
     return stored_counts(spark, wh, "gold", GOLD_RELATIONS, "relation_name")
 
