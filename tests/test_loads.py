@@ -73,6 +73,7 @@ def test_bad_line_fails_and_keeps_bronze(spark, scratch):
         "crm_cust_info": 4, "crm_prd_info": 3, "crm_sales_details": 4,
         "erp_cust_az12": 2, "erp_loc_a101": 2, "erp_px_cat_g1v2": 2,
     }
+    # Made up for the test: a sales line whose customer id is not a number.
     broken = dict(FEED_TEXT)
     broken["erp_loc_a101"] = "cid,cntry\nCU-1,US\n"
     broken["crm_sales_details"] = FEED_TEXT["crm_sales_details"] + "SO9,P-1,not-a-number,1,1,1,1,1,1\n"

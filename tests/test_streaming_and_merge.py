@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gearhouse.plans import merge, silver
 from gearhouse.streaming import sales as streaming
 
+# Made-up sales lines for the test.
 SALES = (
     "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, "
     "sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
@@ -70,6 +71,7 @@ CUST = (
 
 def test_merge_customer_feed(spark, scratch):
     d = dt.date
+    # Made-up customers for the test.
     old_rows = [
         (1, "CU1", "Ann", "Lee", "M", "F", d(2019, 1, 1)),
         (2, "CU2", "Bob", "Ray", "S", "M", d(2018, 1, 1)),

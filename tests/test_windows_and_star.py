@@ -26,6 +26,7 @@ def ts(y, m, d):
 
 
 def test_newest_customer_record(spark):
+    # Made-up customer versions for the test.
     rows = [
         (1, "CU1", "Jan", "A", "M", "M", D(2000, 1, 1)),
         (1, "CU1", "Feb", "A", "M", "M", D(2000, 2, 1)),
@@ -92,6 +93,7 @@ def test_dense_keys_many_partitions_and_duplicates(spark):
 
 
 def _star(spark):
+    # A made-up one-customer, one-product warehouse for the test.
     customers = spark.createDataFrame(
         [(1, "CU1", "Ann", "Lee", "Married", "unknown", D(2000, 1, 1), STAMP)],
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
