@@ -49,7 +49,9 @@ def birthdate_range(customers_dim: DataFrame) -> DataFrame:
 
 
 def _count_by(dim: DataFrame, group: str, key: str, out: str) -> DataFrame:
-    return dim.groupBy(group).agg(F.count(key).alias(out)).orderBy(F.col(out).desc())
+    # Rows with a surrogate key; dimension rows read before numbering all get one, so they count as they are.
+    counted = F.count(key) if key in dim.columns else F.count(F.lit(1))
+    return dim.groupBy(group).agg(counted.alias(out)).orderBy(F.col(out).desc())
 
 
 def customers_by_country(customers_dim: DataFrame) -> DataFrame:

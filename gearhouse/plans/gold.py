@@ -31,8 +31,12 @@ DIM_PRODUCT_COLUMNS = [
 ]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension, numbered by customer id and then every other column, NULLs first."""
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension's rows before numbering (every column but ``customer_key``).
+
+    Queries that only read attributes use these directly and skip the global
+    sort that numbering needs.
+    """
     c = customers.select(
         "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date",
         join_key("cst_key").alias("__ckey"),
@@ -54,11 +58,17 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+    return rows
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension, numbered by customer id and then every other column, NULLs first."""
+    rows = customer_rows(customers, demographics, locations)
     return add_surrogate_key(rows, "customer_key", [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS])
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension of current versions, numbered by start date, product id, then the rest."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension's rows before numbering: current versions with category names."""
     p = current_versions(products, "prd_end_dt").select(
         "prd_id", "prd_key", "prd_nm", "cat_id", "prd_cost", "prd_line", "prd_start_dt",
     )
@@ -76,6 +86,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+    return rows
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension of current versions, numbered by start date, product id, then the rest."""
+    rows = product_rows(products, categories)
     order = ["start_date", "product_id"] + [c for c in DIM_PRODUCT_COLUMNS if c not in ("start_date", "product_id")]
     return add_surrogate_key(rows, "product_key", [F.col(c).asc_nulls_first() for c in order])
 

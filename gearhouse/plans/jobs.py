@@ -107,6 +107,18 @@ def _products_only(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
+def _customer_rows(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    """Customer dimension rows without numbering, for queries that read attributes only."""
+    s = WarehouseRun(spark, source_dir, as_of).silver
+    return gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def _product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension rows without numbering, for queries that read attributes only."""
+    s = WarehouseRun(spark, source_dir).silver
+    return gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 # --- silver -------------------------------------------------------------------
 
 
@@ -175,12 +187,12 @@ def report_products(spark: SparkSession, source_dir: str, as_of: dt.date = REPOR
 
 def distinct_countries(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Distinct customer countries."""
-    return explore.distinct_countries(_customers_only(spark, source_dir, as_of))
+    return explore.distinct_countries(_customer_rows(spark, source_dir, as_of))
 
 
 def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct category and subcategory pairs of current products."""
-    return explore.category_hierarchy(_products_only(spark, source_dir))
+    return explore.category_hierarchy(_product_rows(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -190,7 +202,7 @@ def order_date_range(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
 
 def birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Oldest and youngest customer birth dates."""
-    return explore.birthdate_range(_customers_only(spark, source_dir, as_of))
+    return explore.birthdate_range(_customer_rows(spark, source_dir, as_of))
 
 
 def key_measures(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -201,22 +213,22 @@ def key_measures(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_D
 
 def customers_by_country(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Customers per country."""
-    return explore.customers_by_country(_customers_only(spark, source_dir, as_of))
+    return explore.customers_by_country(_customer_rows(spark, source_dir, as_of))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Customers per resolved gender."""
-    return explore.customers_by_gender(_customers_only(spark, source_dir, as_of))
+    return explore.customers_by_gender(_customer_rows(spark, source_dir, as_of))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current products per category."""
-    return explore.products_by_category(_products_only(spark, source_dir))
+    return explore.products_by_category(_product_rows(spark, source_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average unit cost of current products per category."""
-    return explore.avg_cost_by_category(_products_only(spark, source_dir))
+    return explore.avg_cost_by_category(_product_rows(spark, source_dir))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -403,12 +415,12 @@ def check_orphan_sales(spark: SparkSession, source_dir: str, as_of: dt.date = RE
 
 def check_customer_id_repeats(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Customer ids held by several dimension rows."""
-    return checks.check_customer_id_repeats(_customers_only(spark, source_dir, as_of))
+    return checks.check_customer_id_repeats(_customer_rows(spark, source_dir, as_of))
 
 
 def check_product_number_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product numbers held by several current product rows."""
-    return checks.check_product_number_repeats(_products_only(spark, source_dir))
+    return checks.check_product_number_repeats(_product_rows(spark, source_dir))
 
 
 def quality_audit(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
