@@ -185,3 +185,22 @@ def test_validity_on_one_hot_history_matches_lead(spark):
     assert collections.Counter(map(tuple, got.select(*key).collect())) == collections.Counter(
         map(tuple, want.select(*key).collect())
     )
+
+
+def test_validity_with_null_keys_matches_lead(spark):
+    import collections
+
+    from pyspark.sql import Window
+
+    from gearhouse.functions import join_key
+    from gearhouse.operators.windows import derive_end_dates
+
+    rows = spark.createDataFrame(
+        [(1, None, D(2000, 1, 1)), (2, None, D(2001, 1, 1)), (3, None, None), (4, "A-B-1", D(2000, 1, 1)),
+         (None, "a-b-1 ", D(2000, 1, 1)), (5, "A-B-1", None)],
+        "prd_id bigint, prd_key string, s date",
+    )
+    got = derive_end_dates(rows, join_key("prd_key"), "s", "prd_id", "e")
+    w = Window.partitionBy(join_key("prd_key")).orderBy(F.col("s").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
+    want = rows.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
