@@ -95,13 +95,15 @@ class WarehouseRun:
         return rel
 
 
-def _customers_only(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+def _numbered_customers(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    """The customer dimension with its surrogate keys (and nothing else of the star built)."""
     r = WarehouseRun(spark, source_dir, as_of)
     s = r.silver
     return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
-def _products_only(spark: SparkSession, source_dir: str) -> DataFrame:
+def _numbered_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension with its surrogate keys (and nothing else of the star built)."""
     r = WarehouseRun(spark, source_dir)
     s = r.silver
     return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
@@ -159,12 +161,12 @@ def silver_categories(spark: SparkSession, source_dir: str, loaded_at: dt.dateti
 
 def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Customer dimension with a dense surrogate key."""
-    return _customers_only(spark, source_dir, as_of)
+    return _numbered_customers(spark, source_dir, as_of)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension of current versions with a dense surrogate key."""
-    return _products_only(spark, source_dir)
+    return _numbered_products(spark, source_dir)
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -399,12 +401,12 @@ def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_customer_surrogate(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Repeated customer surrogate keys."""
-    return checks.check_customer_surrogate(_customers_only(spark, source_dir, as_of))
+    return checks.check_customer_surrogate(_numbered_customers(spark, source_dir, as_of))
 
 
 def check_product_surrogate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated product surrogate keys."""
-    return checks.check_product_surrogate(_products_only(spark, source_dir))
+    return checks.check_product_surrogate(_numbered_products(spark, source_dir))
 
 
 def check_orphan_sales(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
