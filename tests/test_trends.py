@@ -48,3 +48,17 @@ def test_with_distinct_counts_matches_count_distinct(spark):
     assert sorted(map(tuple, got.select("k", "s", "orders", "buyers").collect()), key=repr) == sorted(
         map(tuple, want.collect()), key=repr
     )
+
+
+def test_with_distinct_counts_two_keys(spark):
+    from pyspark.sql import functions as F
+
+    from gearhouse.operators.aggregates import with_distinct_counts
+
+    rows = [("a", 1, "o1", 5), ("a", 1, "o1", 6), ("a", None, "o2", 1), (None, None, "o2", 2), (None, None, None, 3), ("a", 2, "o3", None)]
+    df = spark.createDataFrame(rows, "k1 string, k2 int, o string, v int")
+    got = with_distinct_counts(df, ["k1", "k2"], [F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")], {"orders": "o"})
+    want = df.groupBy("k1", "k2").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"), F.count_distinct("o").alias("orders"))
+    assert sorted(map(tuple, got.select("k1", "k2", "s", "n", "orders").collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr
+    )
