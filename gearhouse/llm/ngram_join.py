@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearhouse.llm.components import components
+from gearhouse.llm.id_filter import id_filter, passing, slot
 from gearhouse.llm.runs import runs
 from gearhouse.llm.words import U64, mix, words
 from gearhouse.sources.store import materialize
@@ -134,15 +135,15 @@ def _units(signed: DataFrame, forest: Forest, depth: int) -> DataFrame:
 
     keyed = signed.select("doc", "tree_values").mapInArrow(place, "doc bigint, keys array<bigint>")
     rows = materialize(keyed)
-    shared = rows.select("doc", "keys", F.posexplode("keys").alias("tree", "node"))
+    nodes = rows.select("doc", F.posexplode("keys").alias("tree", "node"))
+    many = nodes.groupBy("tree", "node").count().where("count > 1")
+    met = materialize(nodes.join(many, ["tree", "node"]).join(rows, "doc"))
     # Ranges of the earlier trees' keys: an empty range means one common node.
     earlier = [F.min(F.when(F.col("tree") > t, F.col("keys")[t])) for t in range(forest.trees - 1)]
     latest = [F.max(F.when(F.col("tree") > t, F.col("keys")[t])) for t in range(forest.trees - 1)]
-    many = rows.select(F.posexplode("keys").alias("tree", "node")).groupBy("tree", "node").count().where("count > 1")
-    met = materialize(shared.join(many, ["tree", "node"]))
     new = ~F.exists(F.arrays_zip(F.array(*earlier).alias("low"), F.array(*latest).alias("high")), lambda x: x["low"] == x["high"])
-    nodes = met.groupBy("tree", "node").agg(new.alias("new"), F.max("count").alias("size")).where("new is null or new")
-    groups = nodes.withColumn("groups", F.ceil(F.col("size") / forest.group).cast("int")).drop("size", "new")
+    fresh = met.groupBy("tree", "node").agg(new.alias("new"), F.max("count").alias("size")).where("new is null or new")
+    groups = fresh.withColumn("groups", F.ceil(F.col("size") / forest.group).cast("int")).drop("size", "new")
     mine = F.pmod(F.xxhash64("doc"), F.col("groups")).cast("int")
     placed = met.drop("keys", "count").join(groups, ["tree", "node"]).withColumn("mine", mine)
     other = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
@@ -205,14 +206,15 @@ def _verify(docs: DataFrame, signed: DataFrame, forest: Forest, depth: int) -> D
     document of the unit that a chain of links reaches.
     """
     units = materialize(_units(signed, forest, depth))
-    needed = units.select("doc").distinct()
+    needed = docs.sparkSession.sparkContext.broadcast(id_filter(units, "doc"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = passing(batch, needed.value)
             grams = pa.array([s.tobytes() for s in _sets(batch["text"], forest.n)], pa.binary())
             yield pa.record_batch([batch["doc"], grams], names=["doc", "grams"])
 
-    sets = docs.join(needed, "doc", "left_semi").select("doc", "text").mapInArrow(shingle, "doc bigint, grams binary")
+    sets = docs.withColumn("slot", slot("doc")).mapInArrow(shingle, "doc bigint, grams binary")
     known = sets.join(signed.select("doc", "copies", "tree_values"), "doc")
     keys = ["tree", "node", "part"]
     rows = units.join(known, "doc").repartition(*keys).sortWithinPartitions(*keys)
