@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearhouse.llm.id_filter import id_filter, passing, slot
 from gearhouse.llm.runs import runs
 from gearhouse.llm.suffix_array import suffix_array
 from gearhouse.llm.words import U64, Prefixes, buffers, chunks, mix
@@ -210,12 +211,18 @@ def cut_repeats(
     alike = materialize(alike.select("key", "code", "times", "one.*"))
     different = alike.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
     pieces = alike.join(different, "key")
-    lists = places.select("doc_id", "row").distinct()
-    texts = materialize(rows.join(lists.withColumnRenamed("doc_id", "_id"), "row").where(F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id"))
-    single = texts.dropDuplicates(["row"]).select("row", "text")
+    concerned = docs.sparkSession.sparkContext.broadcast(id_filter(places, "row"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield passing(batch, concerned.value).select(["row", "text"])
+
+    texts = rows.select("row", "text", slot("row").alias("slot")).mapInArrow(choose, "row bigint, text binary")
+    single = materialize(texts)
     wanted = pieces.groupBy("row").agg(F.collect_list(F.struct("key", "code", "kinds", "start", "n", "phase")).alias("parts"))
     content = materialize(
         single.join(wanted, "row")
+        .dropDuplicates(["row"])
         .select("text", F.explode("parts").alias("p"))
         .select("p.*", F.substr("text", F.col("p.start") + 1, F.col("p.n") + length - 1).alias("content"))
     )
@@ -264,7 +271,9 @@ def cut_repeats(
                 removed.append(gone)
             yield pa.record_batch([batch["row"], pa.array(kept, pa.binary()), pa.array(removed, _STRETCHES)], names=["cut_row", "kept", "removed"])
 
-    shortened = single.join(spans, "row").mapInArrow(cut, f"cut_row bigint, kept binary, removed {STRETCHES}")
+    shortened = single.join(spans, "row").dropDuplicates(["row"]).mapInArrow(
+        cut, f"cut_row bigint, kept binary, removed {STRETCHES}"
+    )
     whole = rows.select("doc_id", "row", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return whole.join(shortened, F.col("row") == F.col("cut_row"), "left").select(
