@@ -1,24 +1,31 @@
-SELECT product_key, product_name, category, subcategory,
-       CASE WHEN total_sales > 50000 THEN 'High-Performer'
-            WHEN total_sales BETWEEN 10000 AND 49000 THEN 'Mid-Performer'
+SELECT sales.product_key,
+       p.product_name, p.category, p.subcategory,
+       CASE WHEN sales.revenue > 50000 THEN 'High-Performer'
+            WHEN sales.revenue >= 10000 AND sales.revenue <= 49000 THEN 'Mid-Performer'
             ELSE 'Low-Performer' END AS product_segments,
-       total_orders, total_sales, total_profit, total_quantity, total_customers, avg_selling_price,
-       last_order_date, product_lifespan,
-       CAST((year(DATE '2025-01-01') - year(last_order_date)) * 12 + month(DATE '2025-01-01') - month(last_order_date) AS INTEGER) AS recency,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_revenue,
-       CAST(CASE WHEN product_lifespan = 0 THEN total_sales ELSE total_sales // product_lifespan END AS BIGINT) AS avg_monthly_revenue
+       sales.orders AS total_orders,
+       sales.revenue AS total_sales,
+       -- Every line costs the unit cost once, whatever its quantity.
+       sales.revenue - (sales.lines * p.cost)::BIGINT AS total_profit,
+       sales.units AS total_quantity,
+       sales.customers AS total_customers,
+       round(sales.unit_price::DECIMAL(18, 6), 1)::DOUBLE AS avg_selling_price,
+       sales.last_day AS last_order_date,
+       sales.months AS product_lifespan,
+       CAST(date_diff('month', sales.last_day, DATE '2025-01-01') AS INTEGER) AS recency,
+       if(sales.orders = 0, 0, sales.revenue // nullif(sales.orders, 0)) AS avg_order_revenue,
+       if(sales.months = 0, sales.revenue, sales.revenue // nullif(sales.months, 0)) AS avg_monthly_revenue
 FROM (
-    SELECT f.product_key, p.product_name, p.category, p.subcategory,
-           count(DISTINCT f.order_number) AS total_orders,
-           CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
-           CAST(sum(f.sales_amount) - sum(p.cost) AS BIGINT) AS total_profit,
-           CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
-           count(DISTINCT f.customer_key) AS total_customers,
-           CAST(round(CAST(avg(CASE WHEN f.quantity <> 0 THEN CAST(f.sales_amount AS DOUBLE) / f.quantity END)
-                           AS DECIMAL(18, 6)), 1) AS DOUBLE) AS avg_selling_price,
-           max(f.order_date) AS last_order_date,
-           CAST((year(max(f.order_date)) - year(min(f.order_date))) * 12 + month(max(f.order_date)) - month(min(f.order_date)) AS INTEGER) AS product_lifespan
-    FROM fact_sales f
-    LEFT JOIN dim_products p ON f.product_key = p.product_key
-    GROUP BY f.product_key, p.product_name, p.category, p.subcategory
-) agg
+    SELECT product_key,
+           count(*) AS lines,
+           count(DISTINCT order_number) AS orders,
+           count(DISTINCT customer_key) AS customers,
+           sum(sales_amount)::BIGINT AS revenue,
+           sum(quantity)::BIGINT AS units,
+           avg(sales_amount::DOUBLE / nullif(quantity, 0)) AS unit_price,
+           max(order_date) AS last_day,
+           date_diff('month', min(order_date), max(order_date))::INTEGER AS months
+    FROM fact_sales
+    GROUP BY ALL
+) AS sales
+LEFT JOIN dim_products AS p USING (product_key)
