@@ -265,17 +265,21 @@ def product_segment_summary(report: DataFrame) -> DataFrame:
 
 # --- approximate ---------------------------------------------------------------
 
-#: Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+#: Log2 of the registers of a distinct-count sketch.  Small groups are counted from a short
+#: exact list, which also keeps their sketches small in the shuffle.
+SKETCH_SIZE = 12
 #: Accuracy of the quantile sketches; the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def _approx_customers() -> Column:
+    sketch = F.hll_sketch_agg("customer_key", SKETCH_SIZE)
+    return F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers")
+
+
 def approx_product_reach(fact: DataFrame) -> DataFrame:
     """Approximate distinct customers per product, from a mergeable sketch per group."""
-    return fact.groupBy("product_key").agg(
-        F.approx_count_distinct("customer_key", SKETCH_RSD).cast("double").alias("approx_customers")
-    )
+    return fact.groupBy("product_key").agg(_approx_customers())
 
 
 def approx_monthly_customers(fact: DataFrame) -> DataFrame:
@@ -283,7 +287,7 @@ def approx_monthly_customers(fact: DataFrame) -> DataFrame:
     return (
         fact.filter(F.col("order_date").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
-        .agg(F.approx_count_distinct("customer_key", SKETCH_RSD).cast("double").alias("approx_customers"))
+        .agg(_approx_customers())
     )
 
 

@@ -46,3 +46,9 @@ def test_approx_quantiles_rank_error(spark, data_dir):
             assert v in values
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x < v for x in values) <= (q + 0.01) * n
+
+
+def test_small_groups_are_within_five_percent(spark):
+    fact = spark.range(60_000).selectExpr("id % 4000 as product_key", "id * 7919 as customer_key")
+    off = explore.approx_product_reach(fact).where("abs(approx_customers - 15) > 0.05 * 15")
+    assert off.count() == 0
