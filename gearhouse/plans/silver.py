@@ -77,8 +77,10 @@ def products(bronze: DataFrame) -> DataFrame:
         decode("prd_line", cleanse.PRODUCT_LINE).alias("prd_line"),
         start.alias("prd_start_dt"),
         join_key("prd_key").alias("__history"),
+        # Versions of one day follow their stored time of day.
+        F.struct(F.col("prd_start_dt"), F.col("prd_id")).alias("__version"),
     )
-    return derive_end_dates(df, F.col("__history"), "prd_start_dt", "prd_id", "prd_end_dt").drop("__history")
+    return derive_end_dates(df, F.col("__history"), "prd_start_dt", "__version", "prd_end_dt").drop("__history", "__version")
 
 
 def sales(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:

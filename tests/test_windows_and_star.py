@@ -204,3 +204,13 @@ def test_validity_with_null_keys_matches_lead(spark):
     w = Window.partitionBy(join_key("prd_key")).orderBy(F.col("s").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
     want = rows.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
+def test_versions_of_one_day_follow_their_time(spark):
+    rows = spark.sql(
+        "select * from values (2L, timestamp_ntz'2020-01-01 08:00'), (1L, timestamp_ntz'2020-01-01 20:00') as t(prd_id, prd_start_dt)"
+    ).selectExpr(
+        "prd_id", "'AA-BB-CC-0000001' as prd_key", "'x' as prd_nm", "1 as prd_cost", "'M' as prd_line", "prd_start_dt",
+        "cast(null as timestamp_ntz) as prd_end_dt",
+    )
+    assert [r.prd_id for r in silver.products(rows).where("prd_end_dt is null").collect()] == [1]
