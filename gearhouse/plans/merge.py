@@ -12,9 +12,9 @@ then competes with the stored row of each id:
   same extract twice changes nothing.
 
 The merge is one union and one per-id top-1 window (planned as a group limit,
-so each map task forwards at most one row per id).  The result is
-materialised in the checkpoint folder before the table is replaced, because
-the table being rewritten is also an input.
+so each map task forwards at most one row per id).  The new version of the
+table is written beside the old one and takes its place only when complete, so
+a merge that fails can be run again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gearhouse.operators.windows import latest_per_key
 from gearhouse.plans import silver
-from gearhouse.sources.store import load_time, materialize
+from gearhouse.sources.store import load_time, replace_table
 
 _SOURCE = "__from_extract"
 
@@ -51,6 +51,5 @@ def merge_customer_feed(
     """Merge raw customer rows into the silver customer table at ``table_path``; return the table."""
     stored = spark.read.parquet(table_path)
     incoming = silver.customers(extract, loaded_at or load_time())
-    merged = materialize(merge_latest(stored, incoming))
-    merged.write.mode("overwrite").parquet(table_path)
+    replace_table(merge_latest(stored, incoming), table_path)
     return spark.read.parquet(table_path)

@@ -56,6 +56,48 @@ def scratch_root(spark: SparkSession, prefix: str = "gearhouse") -> str:
     return f"{base}/{prefix}-{uuid.uuid4().hex}"
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and its path type."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def append_once(batch: DataFrame, staged: str, table: str) -> None:
+    """Add the rows of ``batch`` to the Parquet table at ``table``, once however often this is called.
+
+    The rows are written to the folder ``staged`` first, which must be the
+    same for each repetition and for nothing else; then its files move into
+    the table one by one.  A repetition after a stop goes on where the last
+    call ended.
+    """
+    files, to_path = _files(batch.sparkSession, staged)
+    if not files.exists(to_path(staged, "_SUCCESS")):
+        batch.write.mode("overwrite").parquet(staged)
+    files.mkdirs(to_path(table))
+    for file in files.listStatus(to_path(staged)):
+        name = file.getPath().getName()
+        if name.startswith("part-") and not files.rename(file.getPath(), to_path(table, name)):
+            raise OSError(f"could not move {file.getPath()} into {table}")
+
+
+def replace_table(df: DataFrame, table: str) -> None:
+    """Put ``df`` in the place of the table at ``table``, which ``df`` may read.
+
+    The new version is complete before the old one is touched; a failed write
+    leaves the table as it was.  The old version stays beside it under a name
+    with ``.before-``, to be aged out.
+    """
+    files, to_path = _files(df.sparkSession, table)
+    run = uuid.uuid4().hex
+    new, old = f"{table.rstrip('/')}.new-{run}", f"{table.rstrip('/')}.before-{run}"
+    df.write.parquet(new)
+    if not files.rename(to_path(table), to_path(old)):
+        raise OSError(f"could not set aside {table}")
+    if not files.rename(to_path(new), to_path(table)):
+        files.rename(to_path(old), to_path(table))
+        raise OSError(f"could not replace {table}")
+
+
 def stamp_load(df: DataFrame, loaded_at: dt.datetime | Column, column: str = "dwh_create_date") -> DataFrame:
     """Append the load stamp as ``timestamp_ntz``.
 

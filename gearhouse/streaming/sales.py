@@ -1,10 +1,10 @@
 """Incremental processing of sales lines with Structured Streaming.
 
 * :func:`ingest_sales` appends every new sales line, cleansed by the silver
-  rules, to the silver sales table.  Spark's file sink commits each
-  micro-batch atomically in its own log, and the checkpoint records which
-  source files were read, so a stopped job resumes without losing or
-  repeating a line.
+  rules, to the silver sales table, beside the rows that batch loads stored
+  there.  The checkpoint records which source files were read and keeps each
+  micro-batch until all its files are in the table, so a stopped job resumes
+  without losing or repeating a line.
 * :func:`daily_sales_totals` keeps running totals per order day in streaming
   state.  There is no watermark: a line that arrives long after later days
   still lands in its own day, and the number of groups is bounded by the
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gearhouse.plans import silver
 from gearhouse.sources.schemas import bronze_schema
-from gearhouse.sources.store import scratch_root
+from gearhouse.sources.store import append_once, scratch_root
 
 SALES = "crm_sales_details"
 
@@ -52,14 +52,17 @@ def ingest_sales(
     With ``available_now`` the query processes everything that has arrived and
     stops; otherwise it keeps polling the landing folder.
     """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, f"{checkpoint_path.rstrip('/')}/batches/{batch_id}", table_path)
+
     writer = (
         sales_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
+    return writer.start()
 
 
 def _daily_totals(lines: DataFrame) -> DataFrame:
@@ -100,11 +103,16 @@ def daily_sales_totals(
     return writer.start()
 
 
+def _extract(source_dir: str) -> str:
+    """Pattern of the sales extract, which may be one file or a folder of part files."""
+    return f"{source_dir}/{SALES}.parquet*"
+
+
 def stream_sales_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream the sales extract in ``source_dir`` into a silver sales table; return the table."""
     base = root or scratch_root(spark, "sales-ingest")
     table = f"{base}/silver/{SALES}"
-    query = ingest_sales(spark, source_dir, table, f"{base}/_checkpoints/ingest", f"{SALES}.parquet")
+    query = ingest_sales(spark, _extract(source_dir), table, f"{base}/_checkpoints/ingest", "*.parquet")
     query.awaitTermination()
     return spark.read.parquet(table)
 
@@ -113,6 +121,6 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, root: str | None =
     """Stream the sales extract in ``source_dir`` into running daily totals; return the totals."""
     base = root or scratch_root(spark, "daily-sales")
     table = f"{base}/daily_sales"
-    query = daily_sales_totals(spark, source_dir, table, f"{base}/_checkpoints/daily", f"{SALES}.parquet")
+    query = daily_sales_totals(spark, _extract(source_dir), table, f"{base}/_checkpoints/daily", "*.parquet")
     query.awaitTermination()
     return spark.read.parquet(table)

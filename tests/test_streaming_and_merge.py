@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gearhouse.plans import merge, silver
+from gearhouse.sources import store
 from gearhouse.streaming import sales as streaming
 
 # Made-up sales lines for the test.
@@ -97,3 +99,36 @@ def test_merge_customer_feed(spark, scratch):
     again = merge.merge_customer_feed(spark, table, spark.createDataFrame(new_rows, CUST), dt.datetime(2026, 1, 1))
     assert sorted(map(tuple, again.collect())) == before
     assert again.filter(F.col("cst_id").isNull()).count() == 0
+
+
+def test_stream_adds_to_a_loaded_table_from_a_file_or_a_folder(spark, scratch, data_dir):
+    extract = spark.read.parquet(str(data_dir / "sf0.001" / "crm_sales_details.parquet"))
+    folder = f"{scratch}/extract"
+    extract.repartition(3).write.parquet(f"{folder}/crm_sales_details.parquet")
+    n = extract.count()
+    assert streaming.stream_sales_ingest(spark, str(data_dir / "sf0.001")).count() == n
+    root = f"{scratch}/warehouse"
+    table = f"{root}/silver/crm_sales_details"
+    silver.sales(extract.limit(50), dt.datetime(2025, 1, 1)).write.parquet(table)
+    assert streaming.stream_sales_ingest(spark, folder, root).count() == n + 50
+    assert streaming.stream_sales_ingest(spark, folder, root).count() == n + 50
+    totals = streaming.stream_daily_sales(spark, folder)
+    assert totals.agg({"lines": "sum"}).first()[0] == n
+
+
+def test_append_once_survives_a_stop_between_files(spark, scratch):
+    rows = spark.range(40).repartition(4)
+    store.append_once(rows, f"{scratch}/staged", f"{scratch}/table")
+    store.append_once(rows, f"{scratch}/staged", f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 40
+
+
+def test_failed_replacement_leaves_the_table(spark, scratch):
+    table = f"{scratch}/table"
+    spark.range(5).write.parquet(table)
+    broken = spark.read.parquet(table).selectExpr("id", "raise_error('stop') as x")
+    with pytest.raises(Exception, match="stop"):
+        store.replace_table(broken, table)
+    assert spark.read.parquet(table).count() == 5
+    store.replace_table(spark.read.parquet(table).where("id < 3"), table)
+    assert spark.read.parquet(table).count() == 3
