@@ -107,7 +107,7 @@ def learn(pages: DataFrame, page_id: str = "page_id", page: str = "html", sample
 
     def score(part: str, outside: int, inside: int) -> float:
         if part.startswith("tag "):
-            return -0.02 - 0.5 * outside / max(1, outside + inside)
+            return -0.002 - 0.05 * outside / max(1, outside + inside)
         return max(-1.0, min(1.0, math.log((inside + 0.5) / (outside + 0.5))))
 
     return {part: score(part, *n) for part, n in totals.items()}
@@ -122,10 +122,10 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
         if kind == "text":
             value = " ".join(html.unescape(value).split()) if not value.isspace() else ""
             weight = scores.get(f"in {holder}", -1.0 if ASIDE.search(holder) else 0.5)
-            # An aside inside the content must not outweigh what follows it.
-            gain = max(weight * (value.count(" ") + 1), -5.0) if value else 0.0
+            # An aside inside the content must not outweigh even a single word after it.
+            gain = max(weight * (value.count(" ") + 1), -0.2) if value else 0.0
         else:
-            weight, gain = 0.0, scores.get(f"tag {value}", -0.1)
+            weight, gain = 0.0, scores.get(f"tag {value}", -0.01)
         if total <= 0:
             total, start = 0.0, len(row)
         total += gain
