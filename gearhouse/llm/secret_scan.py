@@ -30,6 +30,8 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{5,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 PLACES = len(ALPHABET) + 1
+# Character pairs that the overall shares weigh after each first character.
+FALL_BACK = 20.0
 
 
 def known_secrets(text: Column) -> Column:
@@ -73,10 +75,12 @@ class MarkovRatio:
 
 
 def train(samples: DataFrame, token: str = "token", is_random: str = "is_random") -> MarkovRatio:
-    """Count both models over labelled samples, all of them, with add-one smoothing.
+    """Count both models over labelled samples, all of them.
 
-    Only the counts, at most ``2 * PLACES ** 2`` rows, reach the driver.
-    Without samples of one kind that model is uniform.
+    After a character that a model has rarely seen, it falls back on how
+    common the next one is on the whole.  Only the counts, at most
+    ``2 * PLACES ** 2`` rows, reach the driver.  Without samples of one kind
+    that model is uniform.
     """
     counted = (
         samples.where(F.col(token).isNotNull() & F.col(is_random).isNotNull())
@@ -84,13 +88,15 @@ def train(samples: DataFrame, token: str = "token", is_random: str = "is_random"
         .groupBy("is_random", "pair")
         .count()
     )
-    counts = {True: [1.0] * PLACES**2, False: [1.0] * PLACES**2}
+    counts = {True: [0.0] * PLACES**2, False: [0.0] * PLACES**2}
     for row in counted.collect():
         counts[row["is_random"]][row["pair"]] += row["count"]
 
     def logs(kind: bool) -> list[float]:
         rows = [counts[kind][i * PLACES : (i + 1) * PLACES] for i in range(PLACES)]
-        return [math.log(n / sum(row)) for row in rows for n in row]
+        common = [1 + sum(column) for column in zip(*rows, strict=True)]
+        share = [n / sum(common) for n in common]
+        return [math.log((n + FALL_BACK * p) / (sum(row) + FALL_BACK)) for row in rows for n, p in zip(row, share, strict=True)]
 
     return MarkovRatio(tuple(a - b for a, b in zip(logs(True), logs(False), strict=True)))
 
@@ -108,18 +114,18 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     # One identifier list per text that holds a secret keeps both sides comparable in origin.
     plain = F.transform(
-        F.filter(F.regexp_extract_all(body, F.lit(IDENTIFIER), F.lit(0)), lambda t: ~t.rlike("[0-9]")),
+        F.filter(F.regexp_extract_all(body, F.lit(IDENTIFIER), F.lit(0)), lambda t: t.rlike("^[A-Za-z_-]+[0-9]{0,4}$")),
         lambda t: F.struct(t.alias("token"), F.lit(False).alias("is_random")),
     )
     has_secret = body.rlike(f"{ASSIGN}|{ACCESS}")
     return docs.where(has_secret).select(F.inline(F.concat(secret, plain)))
 
 
-def secrets(text: Column, model: MarkovRatio, threshold: float = 0.5) -> Column:
+def secrets(text: Column, model: MarkovRatio, threshold: float = 1.0) -> Column:
     """Spans of known shapes, then random-looking tokens outside them, sorted by start and kind.
 
-    A token must mix letters with digits and score above ``threshold`` per
-    character pair.  NULL and empty texts have no spans.
+    A token must go from a letter to a digit three times, which dates and
+    numbered names do not, and score above ``threshold`` per character pair.  NULL and empty texts have no spans.
     """
     body = F.coalesce(text, F.lit(""))
     rank = F.array(*map(F.lit, KINDS))
@@ -127,8 +133,7 @@ def secrets(text: Column, model: MarkovRatio, threshold: float = 0.5) -> Column:
     def judge(known: Column) -> Column:
         free = F.filter(
             spans.find(body, TOKEN, "random"),
-            lambda s: s["found"].rlike("[0-9]")
-            & s["found"].rlike("[A-Za-z]")
+            lambda s: s["found"].rlike("(?:[A-Za-z][0-9].*?){3}")
             & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
             & (model.score(s["found"]) > threshold),
         )
