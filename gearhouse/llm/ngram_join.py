@@ -214,7 +214,7 @@ def _verify(docs: DataFrame, signed: DataFrame, forest: Forest, depth: int) -> D
             grams = pa.array([s.tobytes() for s in _sets(batch["text"], forest.n)], pa.binary())
             yield pa.record_batch([batch["doc"], grams], names=["doc", "grams"])
 
-    sets = docs.withColumn("slot", slot("doc")).mapInArrow(shingle, "doc bigint, grams binary")
+    sets = docs.withColumn("slot", slot("doc")).mapInArrow(shingle, "doc bigint, grams binary").dropDuplicates(["doc"])
     known = sets.join(signed.select("doc", "copies", "tree_values"), "doc")
     keys = ["tree", "node", "part"]
     rows = units.join(known, "doc").repartition(*keys).sortWithinPartitions(*keys)
@@ -258,14 +258,15 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     n-grams of at least the threshold, exact copies included; ``group_id`` is
     the smallest id that a chain of links reaches, and ``kept`` marks it.
     Words are compared without case and punctuation.  Texts that are NULL or
-    hold no word link with nothing.  ``doc_id`` must be an integer; rows that
-    repeat an id count as copies of each other, and a NULL id as no document.
+    hold no word link with nothing.  ``doc_id`` must be an integer; of rows that
+    repeat an id one counts, and rows without an id are left out.
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).cast("string").alias("text"))
     docs = docs.where("doc is not null")
     signed = materialize(signatures(docs, forest))
     # One document stands for each distinct n-gram set.
-    copies = signed.groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+    ids = materialize(signed.select("doc", "same").dropDuplicates(["doc"]))
+    copies = ids.groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     copies = materialize(copies)
     unique = signed.join(copies, (signed["same"] == copies["same"]) & (signed["doc"] == copies["first"]))
     unique = materialize(unique.select("doc", "copies", "tree_values").dropDuplicates(["doc"]))
@@ -291,7 +292,7 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    members = signed.join(firsts, F.col("same") == F.col("set")).select("doc", "group_id", "n_links").distinct()
+    members = ids.join(firsts, F.col("same") == F.col("set")).select("doc", "group_id", "n_links")
     rest = docs.select("doc").distinct().join(members, "doc", "left")
     group = F.coalesce("group_id", "doc")
     return rest.select(
