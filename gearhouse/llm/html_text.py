@@ -100,7 +100,9 @@ def learn(pages: DataFrame, page_id: str = "page_id", page: str = "html", sample
     marked = pages.where(F.col(page).rlike("(?i)<(?:article|main)[\\s>]")).select(
         F.xxhash64(page_id).alias("place"), F.col(page).alias("page")
     )
-    counted = marked.orderBy("place", "page").limit(sample).select("page").mapInArrow(count, "part string, inside boolean, n bigint")
+    # Only numbers pass through the one task that picks the sample, at most ``sample`` of them come back.
+    chosen = F.broadcast(marked.select("place").distinct().orderBy("place").limit(sample))
+    counted = marked.join(chosen, "place").select("page").mapInArrow(count, "part string, inside boolean, n bigint")
     totals: dict[str, list[int]] = {}
     for row in counted.groupBy("part", "inside").agg(F.sum("n").alias("n")).collect():
         totals.setdefault(row["part"], [0, 0])[row["inside"]] += row["n"]
