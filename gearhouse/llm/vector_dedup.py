@@ -38,33 +38,52 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def _net(points: np.ndarray, radius: float) -> np.ndarray:
+    """For each point the number of a point within ``radius`` that stands for it; the chosen stand for themselves."""
+    single = points.astype(np.float32)
+    near = single @ single.T >= 1 - radius**2 / 2
+    np.fill_diagonal(near, True)
+    chosen = np.arange(len(points))
+    open_ = near.sum(axis=1) > 1  # the others have no neighbour
+    for i in np.flatnonzero(open_):
+        if open_[i]:
+            own = near[i] & open_
+            chosen[own] = i
+            open_ &= ~own
+    return chosen
+
+
 def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(centres, covering radii, node of each point) of every level, widest first."""
     levels = []
     node = np.zeros(len(points), dtype=np.int64)
     for radius in RADII:
         order = np.argsort(node, kind="stable")
-        cuts = np.flatnonzero(np.diff(node[order])) + 1
-        centres, deeper, reach = [], np.empty(len(points), dtype=np.int64), []
-        for members in np.split(order, cuts):
-            while len(members):
-                away = _distance(points[members] @ points[members[0]]) if len(members) > 1 else np.zeros(1)
-                near = away <= radius
-                near[0] = True
-                deeper[members[near]] = len(centres)
-                centres.append(members[0])
-                reach.append(away[near].max())
-                members = members[~near]
-        node = deeper
-        levels.append((np.array(centres), np.array(reach), node))
+        first = np.flatnonzero(np.append(True, np.diff(node[order]) != 0))
+        size = np.diff(np.append(first, len(order)))
+        centre = np.arange(len(points))
+        for low, n in zip(first[size > 1], size[size > 1], strict=True):
+            members = order[low : low + n]
+            centre[members] = members[_net(points[members], radius)]
+        centres, node = np.unique(centre, return_inverse=True)
+        reach = np.zeros(len(centres))
+        away = np.flatnonzero(centre != np.arange(len(points)))
+        np.maximum.at(reach, node[away], _distance(np.einsum("ij,ij->i", points[away], points[centre[away]])))
+        levels.append((centres, reach, node))
     return levels
 
 
 def _near_nodes(points_a: np.ndarray, tree_a: list, points_b: np.ndarray, tree_b: list, limit: float) -> np.ndarray:
     """Pairs of nodes of the last level that may hold a pair of vectors within ``limit``."""
     (a, reach_a, _), (b, reach_b, _) = tree_a[0], tree_b[0]
-    apart = _distance(points_a[a] @ points_b[b].T)
-    pairs = np.argwhere(apart <= reach_a[:, None] + reach_b + limit + SLACK)
+    # Single precision rules out most pairs at once.
+    reach = reach_a.astype(np.float32)[:, None] + (reach_b + limit).astype(np.float32)
+    np.minimum(reach, 2, out=reach)
+    reach *= reach
+    reach *= -0.5
+    rough = points_a[a].astype(np.float32) @ points_b[b].astype(np.float32).T - reach >= 1 - 1e-4
+    pairs = np.argwhere(rough)
+    pairs = pairs[_close(points_a, tree_a[0], pairs[:, 0], points_b, tree_b[0], pairs[:, 1], limit)]
     for level in range(1, len(tree_a)):
         # Children of the surviving pairs.
         children = []
@@ -79,17 +98,21 @@ def _near_nodes(points_a: np.ndarray, tree_a: list, points_b: np.ndarray, tree_b
         at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         child_a = order_a[first_a[pairs[pair, 0]] + at // n_b[pair]]
         child_b = order_b[first_b[pairs[pair, 1]] + at % n_b[pair]]
-        (a, reach_a, _), (b, reach_b, _) = tree_a[level], tree_b[level]
-        keep = []
-        for low in range(0, len(child_a), 1 << 16):
-            x, y = child_a[low : low + (1 << 16)], child_b[low : low + (1 << 16)]
-            apart = _distance(np.einsum("ij,ij->i", points_a[a[x]], points_b[b[y]]))
-            keep.append(apart <= reach_a[x] + reach_b[y] + limit + SLACK)
-        kept = np.concatenate([np.zeros(0, bool), *keep])
+        kept = _close(points_a, tree_a[level], child_a, points_b, tree_b[level], child_b, limit)
         pairs = np.stack([child_a[kept], child_b[kept]], axis=1)
     return pairs
 
 
+def _close(points_a: np.ndarray, level_a: tuple, x: np.ndarray, points_b: np.ndarray, level_b: tuple, y: np.ndarray, limit: float) -> np.ndarray:
+    """Which pairs of nodes lie within their covering radii and ``limit``; some pairs at a time."""
+    kept = np.zeros(len(x), dtype=bool)
+    for low in range(0, len(x), 1 << 16):
+        i, j = x[low : low + (1 << 16)], y[low : low + (1 << 16)]
+        apart = _distance(np.einsum("ij,ij->i", points_a[level_a[0][i]], points_b[level_b[0][j]]))
+        kept[low : low + (1 << 16)] = apart <= level_a[1][i] + level_b[1][j] + limit + SLACK
+    return kept
+
+
 def _members(node: np.ndarray, count: int) -> list[np.ndarray]:
     order = np.argsort(node, kind="stable")
     return np.split(order, np.searchsorted(node[order], np.arange(1, count)))
