@@ -192,21 +192,17 @@ def cut_repeats(
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
                 values = [pa.array(c).cast(kind) for c, kind in zip(columns, types, strict=True)]
                 index = pa.array(where)
-                yield pa.record_batch(
-                    [batch["doc_id"].take(index), batch["row"].take(index), *values],
-                    names=["doc_id", "row", "key", "code", "start", "n", "phase"],
-                )
+                yield pa.record_batch([batch["row"].take(index), *values], names=["row", "key", "code", "start", "n", "phase"])
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
     all_anchors = materialize(
-        rows.where(F.length("text") >= length).mapInArrow(anchors, f"doc_id {id_type}, row bigint, {ANCHORS}")
+        rows.where(F.length("text") >= length).select("row", "text").mapInArrow(anchors, f"row bigint, {ANCHORS}")
     )
     shared = all_anchors.groupBy("key").count().where("count > 1").select("key")
     places = materialize(all_anchors.join(shared, "key"))
 
     # The texts with shared anchors, each with one occurrence of every surroundings that it stands for.
     alike = places.groupBy("key", "code").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "row", "start", "n", "phase")).alias("one")
+        F.count("*").alias("times"), F.min(F.struct("row", "start", "n", "phase")).alias("one")
     )
     alike = materialize(alike.select("key", "code", "times", "one.*"))
     different = alike.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -273,7 +269,7 @@ def cut_repeats(
 
     shortened = single.join(spans, "row").dropDuplicates(["row"]).mapInArrow(
         cut, f"cut_row bigint, kept binary, removed {STRETCHES}"
-    )
+    ).withColumn("cut_sha256", F.sha2("kept", 256))  # before the join, which then moves the bytes only if they are asked for
     whole = rows.select("doc_id", "row", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return whole.join(shortened, F.col("row") == F.col("cut_row"), "left").select(
@@ -281,7 +277,7 @@ def cut_repeats(
         "n_bytes",
         F.coalesce(gone, F.lit(0)).alias("n_removed"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce(F.sha2("kept", 256), "whole").alias("kept_sha256"),
+        F.coalesce("cut_sha256", "whole").alias("kept_sha256"),
         "kept",
         "removed",
     )
