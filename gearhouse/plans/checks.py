@@ -8,6 +8,7 @@ all and returns one row per check with its row count, as one Spark job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,15 +126,8 @@ def check_product_number_repeats(products_dim: DataFrame) -> DataFrame:
 PROFILES = ("profile_marital_status", "profile_product_line", "profile_gender", "profile_country", "profile_maintenance")
 
 
-def warehouse_checks(
-    bronze: dict[str, DataFrame],
-    silver: dict[str, DataFrame],
-    customers_dim: DataFrame,
-    products_dim: DataFrame,
-    fact: DataFrame,
-    as_of: dt.date,
-) -> dict[str, DataFrame]:
-    """Every check bound to the relations of one load."""
+def silver_checks(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
+    """The checks of a silver load, bound to its tables."""
     c, p, s = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     d, loc, cat = silver["erp_cust_az12"], silver["erp_loc_a101"], silver["erp_px_cat_g1v2"]
     return {
@@ -153,6 +147,12 @@ def warehouse_checks(
         "profile_country": quality.value_domain(loc, "cntry"),
         "check_category_spaces": check_category_spaces(cat),
         "profile_maintenance": profile_maintenance(cat),
+    }
+
+
+def gold_checks(customers_dim: DataFrame, products_dim: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+    """The checks of a published star schema."""
+    return {
         "check_customer_surrogate": check_customer_surrogate(customers_dim),
         "check_product_surrogate": check_product_surrogate(products_dim),
         "check_orphan_sales": check_orphan_sales(fact, customers_dim, products_dim),

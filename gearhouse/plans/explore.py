@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gearhouse.functions import truncating_div
 from gearhouse.functions import months_between_calendar
-from gearhouse.operators.aggregates import with_distinct_counts
 from gearhouse.operators.ranking import ranked, top_k
 from gearhouse.plans.gold import enrich
 
@@ -117,9 +116,8 @@ def revenue_by_product_line(fact: DataFrame, products_dim: DataFrame) -> DataFra
 
 def revenue_by_country(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Revenue, distinct orders and quantity per customer country."""
-    lines = fact.select("customer_key", "order_number", "sales_amount", "quantity")
     return (
-        enrich(lines, customers_dim, "customer_key", ["country"])
+        enrich(fact, customers_dim, "customer_key", ["country"])
         .groupBy("country")
         .agg(
             _sum64("sales_amount").alias("total_revenue"),
@@ -130,21 +128,26 @@ def revenue_by_country(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
 
 
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
-    """Revenue, quantity, distinct orders and distinct customers per order month."""
-    lines = fact.filter(F.col("order_date").isNotNull()).select(
-        F.trunc("order_date", "month").alias("order_month"), "order_number", "customer_key", "sales_amount", "quantity"
+    """Revenue, quantity, distinct orders and distinct customers per order month.
+
+    Lines are first summed per order and customer, from which both are counted.
+    """
+    per_order = (
+        fact.filter(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("order_month"), "order_number", "customer_key")
+        .agg(_sum64("sales_amount").alias("__sales"), _sum64("quantity").alias("__qty"))
     )
-    return with_distinct_counts(
-        lines,
-        ["order_month"],
-        [_sum64("sales_amount").alias("total_sales"), _sum64("quantity").alias("total_quantity")],
-        {"total_orders": "order_number", "total_customers": "customer_key"},
+    return per_order.groupBy("order_month").agg(
+        _sum64("__sales").alias("total_sales"),
+        _sum64("__qty").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
     )
 
 
-def order_date_range(fact: DataFrame) -> DataFrame:
-    """First and last order date and the calendar months between them."""
-    span = fact.agg(F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+def order_date_range(sales: DataFrame) -> DataFrame:
+    """First and last ``order_date`` of sales lines and the calendar months between them."""
+    span = sales.agg(F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
     return span.select(
         "first_order_date",
         "last_order_date",
@@ -295,7 +298,7 @@ def approx_sales_quantiles(fact: DataFrame, products_dim: DataFrame) -> DataFram
     """Approximate median and 90th percentile of line amounts per category."""
     q = F.percentile_approx("sales_amount", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        enrich(fact.select("product_key", "sales_amount"), products_dim, "product_key", ["category"])
+        enrich(fact, products_dim, "product_key", ["category"])
         .groupBy("category")
         .agg(q.alias("__q"), F.count("sales_amount").alias("__n"))
         .filter(F.col("__n") > 0)
@@ -316,12 +319,10 @@ def yearly_category_trend(fact: DataFrame, products_dim: DataFrame) -> DataFrame
     Dated lines only; lines without a product, and products without a category,
     form the NULL category of their year.
     """
-    lines = fact.filter(F.col("order_date").isNotNull()).select(
-        F.year("order_date").alias("order_year"), "product_key", "customer_key", "sales_amount", "quantity"
-    )
+    lines = fact.filter(F.col("order_date").isNotNull())
     return (
         enrich(lines, products_dim, "product_key", ["category"])
-        .groupBy("order_year", "category")
+        .groupBy(F.year("order_date").alias("order_year"), "category")
         .agg(
             _sum64("sales_amount").alias("total_revenue"),
             _sum64("quantity").alias("total_quantity"),
@@ -335,23 +336,19 @@ def customer_retention(fact: DataFrame) -> DataFrame:
 
     ``retention_rate`` is retained over active, to four decimals.  The last year
     of the data has no following year yet, so its retained count is 0.
-    The join matches each (customer, year) with at most one (customer, year + 1),
-    so a customer active in many years adds one row per year, never a product.
+    A customer's years, one number per calendar year, are gathered once and
+    looked up among themselves.
     """
-    active = (
+    years = (
         fact.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-        .select("customer_key", F.year("order_date").alias("order_year"))
-        .distinct()
+        .groupBy("customer_key")
+        .agg(F.collect_set(F.year("order_date")).alias("years"))
     )
-    following = active.select(F.col("customer_key").alias("__next_key"), (F.col("order_year") - 1).alias("__prev_year"))
     return (
-        active.join(
-            following,
-            (F.col("customer_key") == F.col("__next_key")) & (F.col("order_year") == F.col("__prev_year")),
-            "left",
-        )
+        years.select("years", F.explode("years").alias("order_year"))
+        .select("order_year", F.array_contains("years", F.col("order_year") + 1).alias("again"))
         .groupBy("order_year")
-        .agg(F.count(F.lit(1)).alias("active_customers"), F.count("__next_key").alias("retained_customers"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.count_if("again").alias("retained_customers"))
         .select(
             "order_year",
             "active_customers",
@@ -361,3 +358,39 @@ def customer_retention(fact: DataFrame) -> DataFrame:
             .alias("retention_rate"),
         )
     )
+
+
+# --- analyses of the published layer ------------------------------------------------
+
+
+def gold_analyses(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> dict[str, DataFrame]:
+    """The thirteen exploratory analyses over gold relations, by name."""
+    return {
+        "distinct_countries": distinct_countries(customers_dim),
+        "category_hierarchy": category_hierarchy(products_dim),
+        "order_date_range": order_date_range(fact),
+        "birthdate_range": birthdate_range(customers_dim),
+        "key_measures": key_measures(fact, products_dim, customers_dim),
+        "customers_by_country": customers_by_country(customers_dim),
+        "customers_by_gender": customers_by_gender(customers_dim),
+        "products_by_category": products_by_category(products_dim),
+        "avg_cost_by_category": avg_cost_by_category(products_dim),
+        "revenue_by_category": revenue_by_category(fact, products_dim),
+        "top_products": top_products(fact, products_dim),
+        "bottom_products": bottom_products(fact, products_dim),
+        "top_customers": top_customers(fact, customers_dim),
+    }
+
+
+#: For each analysis that lists numbers: the column that names a row and the column with its number.
+LISTED = {
+    "key_measures": ("measure_name", "measure_value"),
+    "customers_by_country": ("country", "total_customers"),
+    "customers_by_gender": ("gender", "total_customers"),
+    "products_by_category": ("category", "total_products"),
+    "avg_cost_by_category": ("category", "avg_cost"),
+    "revenue_by_category": ("category", "total_revenue"),
+    "top_products": ("product_name", "total_revenue"),
+    "bottom_products": ("product_name", "total_revenue"),
+    "top_customers": ("customer_key", "total_revenue"),
+}

@@ -11,6 +11,7 @@ or the NULL key shared by orphan lines) is split by the skew-join handling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,6 +26,11 @@ DIM_CUSTOMER_COLUMNS = [
     "customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "gender",
     "birthdate", "create_date",
 ]
+#: Dimension columns of the flat sales table.
+FLAT_ATTRIBUTES = [
+    "customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birthdate",
+    "product_number", "product_name", "category", "subcategory", "maintenance", "cost", "line",
+]
 DIM_PRODUCT_COLUMNS = [
     "product_id", "product_number", "product_name", "category_id", "category", "subcategory", "maintenance",
     "cost", "line", "start_date",
@@ -96,14 +102,22 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return add_surrogate_key(rows, "product_key", [F.col(c).asc_nulls_first() for c in order])
 
 
-def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Sales lines with natural references swapped for surrogate keys; orphans keep NULL keys."""
+def fact_sales(
+    sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, attributes: Sequence[str] = ()
+) -> DataFrame:
+    """Sales lines with natural references swapped for surrogate keys; orphans keep NULL keys.
+
+    ``attributes`` are dimension columns to add to each line; they come through
+    the joins that find the keys, so no line is joined to a dimension twice.
+    """
+    of_customer = [a for a in attributes if a in customers_dim.columns]
+    of_product = [a for a in attributes if a in products_dim.columns]
     s = sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         "sls_sales", "sls_quantity", "sls_price",
     )
-    dc = customers_dim.select("customer_key", F.col("customer_id").alias("__cid"))
-    dp = products_dim.select("product_key", join_key("product_number").alias("__pnum"))
+    dc = customers_dim.select("customer_key", F.col("customer_id").alias("__cid"), *of_customer)
+    dp = products_dim.select("product_key", join_key("product_number").alias("__pnum"), *of_product)
     joined = (
         s.join(dc, F.col("sls_cust_id") == F.col("__cid"), "left")
         .join(dp, join_key("sls_prd_key") == F.col("__pnum"), "left")
@@ -118,6 +132,7 @@ def fact_sales(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFra
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *attributes,
     )
 
 
@@ -126,8 +141,10 @@ def enrich(lines: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataF
 
     Rows whose key is NULL or unknown keep NULL attributes, so orphans later
     form one NULL group.  Only the key and the requested attributes of the
-    dimension are read.
+    dimension are read; rows that carry the attributes already stay as they are.
     """
+    if set(cols) <= set(lines.columns):
+        return lines
     return lines.join(dim.select(key, *cols), key, "left")
 
 

@@ -17,11 +17,12 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearhouse.plans import checks, explore, gold, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
-from gearhouse.sources.store import Warehouse, load_time, scratch_root
+from gearhouse.sources.store import Warehouse, load_time, materialize, scratch_root
 
 #: Default reporting date of the jobs.
 REPORT_DATE = dt.date(2025, 1, 1)
@@ -71,13 +72,22 @@ class WarehouseRun:
     def fact(self) -> DataFrame:
         return self.star.fact_sales
 
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact, computed once, for jobs that read it several times."""
+        return materialize(self.fact)
+
+    def fact_with(self, *attributes: str) -> DataFrame:
+        """The fact with dimension attributes on each line."""
+        return gold.fact_sales(self.silver["crm_sales_details"], self.dim_customers, self.dim_products, attributes)
+
     @cached_property
     def report_customers(self) -> DataFrame:
         return reports.report_customers(self.fact, self.dim_customers, self.as_of)
 
     @cached_property
     def report_products(self) -> DataFrame:
-        return reports.report_products(self.fact, self.dim_products, self.as_of)
+        return reports.report_products(self.stored_fact, self.dim_products, self.as_of)
 
     def relations(self) -> dict[tuple[str, str], DataFrame]:
         """The seventeen warehouse relations of this run, keyed by (layer, name)."""
@@ -87,8 +97,8 @@ class WarehouseRun:
             {
                 ("gold", "dim_customers"): self.dim_customers,
                 ("gold", "dim_products"): self.dim_products,
-                ("gold", "fact_sales"): self.fact,
-                ("gold", "report_customers"): self.report_customers,
+                ("gold", "fact_sales"): self.stored_fact,
+                ("gold", "report_customers"): reports.report_customers(self.stored_fact, self.dim_customers, self.as_of),
                 ("gold", "report_products"): self.report_products,
             }
         )
@@ -197,9 +207,10 @@ def category_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.category_hierarchy(_product_rows(spark, source_dir))
 
 
-def order_date_range(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last order date and the months between them."""
-    return explore.order_date_range(WarehouseRun(spark, source_dir, as_of).fact)
+    sales = WarehouseRun(spark, source_dir).silver["crm_sales_details"]
+    return explore.order_date_range(sales.select(F.col("sls_order_dt").alias("order_date")))
 
 
 def birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -254,7 +265,7 @@ def revenue_by_product_line(spark: SparkSession, source_dir: str, as_of: dt.date
 def revenue_by_country(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Revenue, orders and quantity per customer country."""
     r = WarehouseRun(spark, source_dir, as_of)
-    return explore.revenue_by_country(r.fact, r.dim_customers)
+    return explore.revenue_by_country(r.fact_with("country"), r.dim_customers)
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -313,7 +324,7 @@ def approx_monthly_customers(spark: SparkSession, source_dir: str, as_of: dt.dat
 def approx_sales_quantiles(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per category."""
     r = WarehouseRun(spark, source_dir, as_of)
-    return explore.approx_sales_quantiles(r.fact, r.dim_products)
+    return explore.approx_sales_quantiles(r.fact_with("category"), r.dim_products)
 
 
 # --- checks -------------------------------------------------------------------
@@ -425,12 +436,15 @@ def check_product_number_repeats(spark: SparkSession, source_dir: str) -> DataFr
     return checks.check_product_number_repeats(_product_rows(spark, source_dir))
 
 
-def quality_audit(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Row counts of every check after a load, with pass flags."""
+def quality_audit(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None
+) -> DataFrame:
+    """Row counts of every check with pass flags, stored as the audit table under ``root``."""
     r = WarehouseRun(spark, source_dir, as_of)
-    return checks.audit(
-        checks.warehouse_checks(r.bronze, r.silver, r.dim_customers, r.dim_products, r.fact, as_of)
-    )
+    wh = Warehouse(root or scratch_root(spark))
+    found = checks.silver_checks(r.bronze, r.silver, as_of) | checks.gold_checks(r.dim_customers, r.dim_products, r.fact)
+    wh.write(checks.audit(found), "audit", warehouse.AUDIT_TABLE)
+    return wh.read(spark, "audit", warehouse.AUDIT_TABLE)
 
 
 def bronze_quality_audit(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -464,6 +478,26 @@ def publish_gold(
     return warehouse.publish_gold(spark, warehouse.read_layer(spark, wh, "silver"), wh, as_of, namespace)
 
 
+def flat_sales(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None,
+    namespace: str = "gold",
+) -> DataFrame:
+    """Publish gold with the flat sales table: each line with its customer's and product's attributes."""
+    wh = Warehouse(root or scratch_root(spark))
+    publish_gold(spark, source_dir, as_of, wh.root, namespace)
+    return warehouse.publish_flat_sales(spark, wh, namespace)
+
+
+def explore_gold(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None,
+    namespace: str = "gold",
+) -> DataFrame:
+    """Publish gold, then run and store the exploratory analyses on the published relations alone."""
+    wh = Warehouse(root or scratch_root(spark))
+    publish_gold(spark, source_dir, as_of, wh.root, namespace)
+    return warehouse.explore_gold(spark, wh)
+
+
 def table_inventory(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Row counts of the seventeen bronze, silver and gold relations."""
     return warehouse.table_inventory(WarehouseRun(spark, source_dir, as_of).relations())
@@ -477,7 +511,8 @@ def column_profile(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT
 def reconcile_layers(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Row counts and sales totals reconciled between the layers and reports."""
     r = WarehouseRun(spark, source_dir, as_of)
-    return warehouse.reconcile_layers(r.bronze, r.silver, r.fact, r.report_customers, r.report_products)
+    customers = reports.report_customers(r.stored_fact, r.dim_customers, as_of)
+    return warehouse.reconcile_layers(r.bronze, r.silver, r.stored_fact, customers, r.report_products)
 
 
 # --- trends ---------------------------------------------------------------------
@@ -486,7 +521,7 @@ def reconcile_layers(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
 def yearly_category_trend(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Revenue, quantity and distinct customers per order year and category."""
     r = WarehouseRun(spark, source_dir, as_of)
-    return explore.yearly_category_trend(r.fact, r.dim_products)
+    return explore.yearly_category_trend(r.fact_with("category"), r.dim_products)
 
 
 def customer_retention(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:

@@ -6,7 +6,7 @@
 2. ``load_silver``   - rebuild the six silver tables from bronze with one load stamp;
 3. ``publish_gold``  - store both dimensions, then the fact over the stored
    dimensions, then both reports, and register the five relations by name;
-4. ``store_audit``   - run every quality check and store one row per check.
+4. ``store_audit``   - put the audits that the silver and gold loads leave into one table.
 
 Every step replaces its tables in full, so a run that stops part-way is
 repaired by running again from the start, and two complete runs leave the
@@ -19,10 +19,10 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import checks, gold, reports, silver
+from gearhouse.plans import checks, explore, gold, reports, silver
 from gearhouse.sources.feeds import read_feeds
 from gearhouse.sources.schemas import FEEDS, GOLD_RELATIONS, bronze_schema
 from gearhouse.sources.store import Warehouse, load_time, scratch_root
@@ -98,13 +98,14 @@ def load_silver(
     as_of: dt.date,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Rebuild all six silver tables from bronze, stamped with one load time.
+    """Rebuild all six silver tables from bronze, stamped with one load time, and audit them.
 
     Returns ``table_name, row_count`` of the stored silver tables.
     """
     stamp = loaded_at or load_time()
     tables = silver.build(dict(bronze), as_of, stamp)
     _run_together([lambda n=n: wh.write(tables[n], "silver", n) for n in SILVER_NAMES])
+    wh.write(checks.audit(checks.silver_checks(bronze, read_layer(spark, wh, "silver"), as_of)), "audit", "silver")
     return stored_counts(spark, wh, "silver", SILVER_NAMES, "table_name")
 
 
@@ -121,8 +122,8 @@ def publish_gold(
     """Store the star schema and both reports from one run and register them by name.
 
     The dimensions are numbered and stored first; the fact is built over the
-    stored dimensions, so its keys are exactly theirs; the reports read the
-    stored fact and dimensions.  Returns ``relation_name, row_count``.
+    stored dimensions, so its keys are exactly theirs; the reports and the
+    audit read the stored fact and dimensions.  Returns ``relation_name, row_count``.
     """
     s = dict(silver_tables)
     _run_together(
@@ -141,22 +142,49 @@ def publish_gold(
         [
             lambda: wh.write(reports.report_customers(fact, customers_dim, as_of), "gold", "report_customers"),
             lambda: wh.write(reports.report_products(fact, products_dim, as_of), "gold", "report_products"),
+            lambda: wh.write(checks.audit(checks.gold_checks(customers_dim, products_dim, fact)), "audit", "gold"),
         ]
     )
     wh.register(spark, namespace, "gold", GOLD_RELATIONS)
     return stored_counts(spark, wh, "gold", GOLD_RELATIONS, "relation_name")
 
 
-def store_audit(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> DataFrame:
-    """Run every check on the stored layers and store one row per check."""
-    bronze = read_layer(spark, wh, "bronze")
-    silver_tables = read_layer(spark, wh, "silver")
-    g = read_layer(spark, wh, "gold", GOLD_RELATIONS)
-    found = checks.warehouse_checks(bronze, silver_tables, g["dim_customers"], g["dim_products"], g["fact_sales"], as_of)
-    wh.write(checks.audit(found), "audit", AUDIT_TABLE)
+def store_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """One table with one row per check, from the audits of the last silver and gold loads."""
+    wh.write(wh.read(spark, "audit", "silver").unionByName(wh.read(spark, "audit", "gold")), "audit", AUDIT_TABLE)
     return wh.read(spark, "audit", AUDIT_TABLE)
 
 
+def publish_flat_sales(spark: SparkSession, wh: Warehouse, namespace: str = "gold") -> DataFrame:
+    """Store every sales line with its customer's and product's attributes as ``flat_sales``, and register it."""
+    fact = flat = wh.read(spark, "gold", "fact_sales")
+    for key, dim in (("customer_key", "dim_customers"), ("product_key", "dim_products")):
+        table = wh.read(spark, "gold", dim)
+        flat = gold.enrich(flat, table, key, [a for a in gold.FLAT_ATTRIBUTES if a in table.columns])
+    wh.write(flat.select(*fact.columns, *gold.FLAT_ATTRIBUTES), "gold", "flat_sales")
+    wh.register(spark, namespace, "gold", ("flat_sales",))
+    return wh.read(spark, "gold", "flat_sales")
+
+
+def explore_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Run the exploratory analyses on the published gold relations and store each under its name.
+
+    Returns ``analysis, item, value`` of those that list numbers.  Earlier
+    results are replaced; bronze and silver are not read.
+    """
+    names = ("fact_sales", "dim_products", "dim_customers")
+    found = explore.gold_analyses(*(wh.read(spark, "gold", n) for n in names))
+    _run_together([lambda n=n: wh.write(found[n], "explore", n) for n in found])
+    return _union(
+        [
+            wh.read(spark, "explore", name).select(
+                F.lit(name).alias("analysis"), F.col(item).cast("string").alias("item"), F.col(value).cast("bigint").alias("value")
+            )
+            for name, (item, value) in explore.LISTED.items()
+        ]
+    )
+
+
 # --- end to end -----------------------------------------------------------------
 
 
@@ -176,7 +204,7 @@ def refresh(
     load_bronze(spark, feed_paths, wh)
     load_silver(spark, read_layer(spark, wh, "bronze"), wh, as_of, loaded_at)
     publish_gold(spark, read_layer(spark, wh, "silver"), wh, as_of, namespace)
-    store_audit(spark, wh, as_of)
+    store_audit(spark, wh)
     return stored_relation_counts(spark, wh)
 
 
@@ -245,37 +273,42 @@ def reconcile_layers(
 ) -> DataFrame:
     """Expected against actual row counts and sales totals between the layers.
 
-    Every figure is a one-row aggregate tagged with its check and side; the
-    tagged rows are unioned and folded into one row per check, so no join
+    All figures of one relation come from one aggregate, tagged with their
+    check and side; the tagged rows are unioned and folded into one row per check, so no join
     between the figures is needed.  ``passed`` treats two NULLs as equal.
     """
-    def fig(df: DataFrame, check: str, side: str, value) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("value")).select(
-            F.lit(check).alias("check_name"), F.lit(side).alias("side"), "value"
-        )
+    def figures(df: DataFrame, *wanted: tuple[str, str, Column]) -> DataFrame:
+        values = df.agg(*[value.cast("bigint").alias(f"v{i}") for i, (_, _, value) in enumerate(wanted)])
+        tagged = [
+            F.struct(F.lit(check).alias("check_name"), F.lit(side).alias("side"), F.col(f"v{i}").alias("value"))
+            for i, (check, side, _) in enumerate(wanted)
+        ]
+        return values.select(F.inline(F.array(*tagged)))
 
     rows = F.count(F.lit(1))
+    sales, dated = F.sum("sales_amount"), F.sum(F.when(F.col("order_date").isNotNull(), F.col("sales_amount")))
     parts = [
-        fig(bronze["crm_cust_info"], "customers_rows", "expected", F.count_distinct("cst_id")),
-        fig(silver_tables["crm_cust_info"], "customers_rows", "actual", rows),
+        figures(bronze["crm_cust_info"], ("customers_rows", "expected", F.count_distinct("cst_id"))),
+        figures(silver_tables["crm_cust_info"], ("customers_rows", "actual", rows)),
+        figures(bronze["crm_sales_details"], ("sales_rows", "expected", rows)),
+        figures(silver_tables["crm_sales_details"], ("sales_rows", "actual", rows), ("fact_rows", "expected", rows)),
+        figures(
+            fact,
+            ("fact_rows", "actual", rows),
+            ("product_report_sales", "expected", sales),
+            ("customer_report_sales", "expected", dated),
+        ),
+        figures(report_products_df, ("product_report_sales", "actual", F.sum("total_sales"))),
+        figures(report_customers_df, ("customer_report_sales", "actual", F.sum("total_sales"))),
     ]
     for check, table in (
         ("products_rows", "crm_prd_info"),
-        ("sales_rows", "crm_sales_details"),
         ("demographics_rows", "erp_cust_az12"),
         ("locations_rows", "erp_loc_a101"),
         ("categories_rows", "erp_px_cat_g1v2"),
     ):
-        parts.append(fig(bronze[table], check, "expected", rows))
-        parts.append(fig(silver_tables[table], check, "actual", rows))
-    parts += [
-        fig(silver_tables["crm_sales_details"], "fact_rows", "expected", rows),
-        fig(fact, "fact_rows", "actual", rows),
-        fig(fact, "product_report_sales", "expected", F.sum("sales_amount")),
-        fig(report_products_df, "product_report_sales", "actual", F.sum("total_sales")),
-        fig(fact.filter(F.col("order_date").isNotNull()), "customer_report_sales", "expected", F.sum("sales_amount")),
-        fig(report_customers_df, "customer_report_sales", "actual", F.sum("total_sales")),
-    ]
+        parts.append(figures(bronze[table], (check, "expected", rows)))
+        parts.append(figures(silver_tables[table], (check, "actual", rows)))
     folded = _union(parts).groupBy("check_name").agg(
         F.max(F.when(F.col("side") == "expected", F.col("value"))).alias("expected"),
         F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),

@@ -130,3 +130,34 @@ def test_relation_reports(spark, scratch):
     }
     assert len(rec) == 9 and all(r.passed for r in rec.values())
     assert rec["customers_rows"].expected == 2 and rec["fact_rows"].actual == 4
+
+
+def test_each_load_leaves_an_audit(spark, scratch):
+    feeds = write_feeds(scratch, FEED_TEXT)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    warehouse.load_bronze(spark, feeds, wh)
+    warehouse.load_silver(spark, warehouse.read_layer(spark, wh, "bronze"), wh, AS_OF)
+    silver = {r.check_name: r.result_rows for r in wh.read(spark, "audit", "silver").collect()}
+    assert len(silver) == 16 and silver["check_customer_key_spaces"] == 1
+    warehouse.publish_gold(spark, warehouse.read_layer(spark, wh, "silver"), wh, AS_OF, "gold_audit")
+    gold = {r.check_name: r.passed for r in wh.read(spark, "audit", "gold").collect()}
+    assert len(gold) == 5 and gold["check_customer_surrogate"] and not gold["check_orphan_sales"]
+
+
+def test_flat_sales_and_stored_analyses(spark, scratch):
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    warehouse.refresh(spark, write_feeds(scratch, FEED_TEXT), wh, AS_OF, "gold_flat")
+    flat = warehouse.publish_flat_sales(spark, wh, "gold_flat").collect()
+    names = sorted((r.order_number, r.first_name, r.product_name, r.category) for r in flat if r.order_number != "SO3")
+    assert names == [("SO1", "Ann", "Wheel", "Parts"), ("SO1", "Ann", "Wheel", "Parts"), ("SO2", "Cy", "Pedal", None)]
+    orphan = next(r for r in flat if r.order_number == "SO3")
+    assert orphan.customer_key is None and orphan.customer_number is None and orphan.product_name is None
+    assert spark.table("gold_flat.flat_sales").count() == 4
+
+    first = sorted(map(tuple, warehouse.explore_gold(spark, wh).collect()), key=repr)
+    assert ("products_by_category", "Parts", 1) in first and ("products_by_category", None, 1) in first
+    assert ("key_measures", "Total Nr. Orders", 3) in first and ("key_measures", "Total Nr. Customers", 2) in first
+    # Analyses read the published relations alone, so an emptied silver layer changes nothing.
+    wh.write(wh.read(spark, "gold", "dim_products").limit(0), "silver", "crm_prd_info")
+    assert sorted(map(tuple, warehouse.explore_gold(spark, wh).collect()), key=repr) == first
+    assert wh.read(spark, "explore", "distinct_countries").count() == 2
