@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import checks, explore, gold, reports, silver, warehouse
+from gearhouse.plans import arrivals, checks, explore, gold, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
 from gearhouse.sources.store import Warehouse, load_time, materialize, scratch_root
@@ -527,3 +527,16 @@ def yearly_category_trend(spark: SparkSession, source_dir: str, as_of: dt.date =
 def customer_retention(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Customers active per order year and how many order again the next year."""
     return explore.customer_retention(WarehouseRun(spark, source_dir, as_of).fact)
+
+
+# --- arrivals -------------------------------------------------------------------
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, the sales lines that arrive after a line with a later order date."""
+    return arrivals.late_arrivals(spark.read.parquet(f"{source_dir}/crm_sales_arrivals.parquet"))
+
+
+def check_resent_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that were sent more than once and the sales that this overstates."""
+    return arrivals.check_resent_sales(spark.read.parquet(f"{source_dir}/crm_sales_arrivals.parquet"))
