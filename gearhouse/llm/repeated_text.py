@@ -194,30 +194,33 @@ def cut_repeats(
                 index = pa.array(where)
                 yield pa.record_batch([batch["row"].take(index), *values], names=["row", "key", "code", "start", "n", "phase"])
 
-    all_anchors = materialize(
-        rows.where(F.length("text") >= length).select("row", "text").mapInArrow(anchors, f"row bigint, {ANCHORS}")
-    )
+    # Computed twice, which is cheaper than to store or shuffle the anchors that occur once.
+    all_anchors = rows.where(F.length("text") >= length).select("row", "text").mapInArrow(anchors, f"row bigint, {ANCHORS}")
     shared = all_anchors.groupBy("key").count().where("count > 1").select("key")
     places = materialize(all_anchors.join(shared, "key"))
 
-    # The texts with shared anchors, each with one occurrence of every surroundings that it stands for.
+    # One occurrence stands for all equal surroundings.
     alike = places.groupBy("key", "code").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "n", "phase")).alias("one")
     )
     alike = materialize(alike.select("key", "code", "times", "one.*"))
     different = alike.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
     pieces = alike.join(different, "key")
-    concerned = docs.sparkSession.sparkContext.broadcast(id_filter(places, "row"))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield passing(batch, concerned.value).select(["row", "text"])
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """The texts of the rows in ``wanted``, and by chance few others."""
+        ids = docs.sparkSession.sparkContext.broadcast(id_filter(wanted, "row"))
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield passing(batch, ids.value).select(["row", "text"])
+
+        return rows.select("row", "text", slot("row").alias("slot")).mapInArrow(choose, "row bigint, text binary")
 
-    texts = rows.select("row", "text", slot("row").alias("slot")).mapInArrow(choose, "row bigint, text binary")
-    single = materialize(texts)
     wanted = pieces.groupBy("row").agg(F.collect_list(F.struct("key", "code", "kinds", "start", "n", "phase")).alias("parts"))
     content = materialize(
-        single.join(wanted, "row")
+        texts_of(alike)
+        .join(wanted, "row")
         .dropDuplicates(["row"])
         .select("text", F.explode("parts").alias("p"))
         .select("p.*", F.substr("text", F.col("p.start") + 1, F.col("p.n") + length - 1).alias("content"))
@@ -244,7 +247,7 @@ def cut_repeats(
     )
     copied = alike.where("times > 1").select("key", "code", F.array(F.struct(F.lit(0).alias("from"), F.col("n").alias("to"))).alias("again"))
     again = by_array.union(by_digest).union(copied).where(F.size("again") > 0)
-    spans = (
+    spans = materialize(
         places.join(again, ["key", "code"])
         .select("row", F.explode("again").alias("a"), "start")
         .select("row", (F.col("start") + F.col("a.from")).alias("from"), (F.col("start") + F.col("a.to") + length - 1).alias("to"))
@@ -267,7 +270,7 @@ def cut_repeats(
                 removed.append(gone)
             yield pa.record_batch([batch["row"], pa.array(kept, pa.binary()), pa.array(removed, _STRETCHES)], names=["cut_row", "kept", "removed"])
 
-    shortened = single.join(spans, "row").dropDuplicates(["row"]).mapInArrow(
+    shortened = texts_of(spans).join(spans, "row").dropDuplicates(["row"]).mapInArrow(
         cut, f"cut_row bigint, kept binary, removed {STRETCHES}"
     ).withColumn("cut_sha256", F.sha2("kept", 256))  # before the join, which then moves the bytes only if they are asked for
     whole = rows.select("doc_id", "row", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
