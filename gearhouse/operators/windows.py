@@ -12,6 +12,8 @@ from gearhouse.sources.store import materialize
 _RANK = "__rank"
 _PART = "__part"
 _POS = "__pos"
+_TIMES = "__times"
+_COPY = "__copy"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -73,15 +75,16 @@ def derive_end_dates(
     return joined.select(*cols, end_col.alias(end))
 
 
-def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column], seed: int = 17) -> DataFrame:
+def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataFrame:
     """Number rows 1..n without gaps in ``order_by`` order, as ``bigint`` first column.
 
     Equivalent to ``row_number() over (order by ...)`` but without pulling all
     rows into one partition:
 
-    1. a global sort range-partitions the rows (a random last sort key spreads
-       rows that are equal on every ordering column, so even a group of
-       identical rows cannot land in one task);
+    1. identical rows are counted and told apart by a number of their own, then
+       a global sort range-partitions the rows by ``order_by``, all columns and
+       that number: no two rows tie, so even a group of identical rows spreads
+       over tasks, and a recomputed task sends each row where it went before;
     2. each row records its partition and its position in it, and the result
        is materialised, because range bounds are sampled and a recomputed
        partition must not move rows;
@@ -93,7 +96,9 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column], seed
        stored table, so readers see a plain scan with file statistics.
     """
     cols = df.columns
-    ordered = df.orderBy(*order_by, F.rand(seed))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_TIMES))
+    single = counted.select(*cols, F.explode(F.sequence(F.lit(1), _TIMES)).alias(_COPY))
+    ordered = single.orderBy(*order_by, *cols, _COPY)
     tagged = materialize(
         ordered.select(
             *cols,

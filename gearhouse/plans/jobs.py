@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import arrivals, checks, explore, gold, reports, silver, warehouse
+from gearhouse.plans import arrivals, checks, explore, gold, insights, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
 from gearhouse.sources.store import Warehouse, load_time, materialize, scratch_root
@@ -529,6 +529,26 @@ def customer_retention(spark: SparkSession, source_dir: str, as_of: dt.date = RE
     return explore.customer_retention(WarehouseRun(spark, source_dir, as_of).fact)
 
 
+# --- margins, baskets, source gaps ------------------------------------------------
+
+
+def historical_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin per product and order year, at the unit cost in force when each line was ordered."""
+    r = WarehouseRun(spark, source_dir)
+    return insights.historical_margin(r.silver["crm_sales_details"], r.bronze["crm_prd_info"])
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    r = WarehouseRun(spark, source_dir, as_of)
+    return insights.products_bought_together(r.fact, r.dim_products)
+
+
+def reconcile_sources(spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Records on which CRM and ERP disagree or that one of them lacks, for data stewards."""
+    return insights.reconcile_sources(WarehouseRun(spark, source_dir, as_of).silver)
+
+
 # --- arrivals -------------------------------------------------------------------
 
 
