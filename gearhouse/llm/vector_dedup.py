@@ -9,8 +9,8 @@ threshold hold no pair and are dropped together; only what survives all levels
 is compared vector by vector.
 
 Cells are cut into groups of bounded size, so a dense region spreads over many
-tasks.  Links leave a task as counts and as the smallest id reached, not as
-rows of pairs.
+tasks.  Links leave a task as counts and as a spanning forest of the vectors
+they connect, not as rows of pairs.
 """
 
 from __future__ import annotations
@@ -119,16 +119,42 @@ def _members(node: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 class _Links:
-    """Counts and smallest linked ids of a group's vectors while pairs come in."""
+    """Counts of a group's vectors while pairs come in."""
 
     def __init__(self, ids: np.ndarray, copies: np.ndarray) -> None:
         self.ids, self.copies = ids, copies
         self.count = np.zeros(len(ids), dtype=np.int64)
-        self.least = ids.copy()
 
 
-def _link(a: _Links, points_a: np.ndarray, tree_a: list, b: _Links, points_b: np.ndarray, tree_b: list, threshold: float) -> None:
-    """Find all pairs between two trees, or within one if both are the same."""
+def _root(above: dict[int, int], i: int) -> int:
+    while i in above:
+        up = above[i]
+        above[i] = above.get(up, up)
+        i = up
+    return i
+
+
+def _join(above: dict[int, int], ids_a: np.ndarray, ids_b: np.ndarray, linked: np.ndarray) -> None:
+    """Make one tree of all trees that links connect; ``above`` leads from an id to a smaller one of its tree."""
+    apart = linked
+    while apart.any():
+        # One link of every vector that has any to another tree, so each pass at least halves these trees.
+        rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        a = np.concatenate([rows, apart[:, columns].argmax(axis=0)])
+        b = np.concatenate([apart[rows].argmax(axis=1), columns])
+        for i, j in zip(ids_a[a].tolist(), ids_b[b].tolist(), strict=True):
+            low, high = sorted((_root(above, i), _root(above, j)))
+            if low != high:
+                above[high] = low
+        roots_a, roots_b = (np.array([_root(above, i) for i in ids.tolist()]) for ids in (ids_a, ids_b))
+        apart = linked & (roots_a[:, None] != roots_b)
+
+
+def _link(
+    a: _Links, points_a: np.ndarray, tree_a: list, b: _Links, points_b: np.ndarray, tree_b: list, threshold: float
+) -> dict[int, int]:
+    """Count all pairs between two trees, or within one if both are the same; returns a forest that spans them."""
+    above: dict[int, int] = {}
     members_a = _members(tree_a[-1][2], len(tree_a[-1][0]))
     members_b = _members(tree_b[-1][2], len(tree_b[-1][0]))
     for x, y in _near_nodes(points_a, tree_a, points_b, tree_b, float(_distance(np.float64(threshold)))):
@@ -139,15 +165,10 @@ def _link(a: _Links, points_a: np.ndarray, tree_a: list, b: _Links, points_b: np
         if not linked.any():
             continue
         a.count[own] += linked @ b.copies[other]
-        low = np.where(linked, b.least[other], np.iinfo(np.int64).max).min(axis=1)
         if a is not b:
             b.count[other] += a.copies[own] @ linked
-            back = np.where(linked, a.ids[own][:, None], np.iinfo(np.int64).max).min(axis=0)
-            b.least[other] = np.minimum(b.least[other], back)
-            low = np.where(linked, b.ids[other], np.iinfo(np.int64).max).min(axis=1)
-        else:
-            low = np.where(linked, a.ids[other], np.iinfo(np.int64).max).min(axis=1)
-        a.least[own] = np.minimum(a.least[own], low)
+        _join(above, a.ids[own], b.ids[other], linked)
+    return above
 
 
 def near_vectors(
@@ -235,9 +256,13 @@ def near_vectors(
 
         def told(links: _Links) -> pa.RecordBatch:
             some = links.count > 0
-            return pa.record_batch(
-                [pa.array(links.ids[some]), pa.array(links.count[some]), pa.array(links.least[some])], names=["id", "links", "least"]
-            )
+            return batch_of(links.ids[some], links.count[some], links.ids[some])
+
+        def connected(above: dict[int, int]) -> pa.RecordBatch:
+            return batch_of(list(above), [0] * len(above), list(above.values()))
+
+        def batch_of(*columns: np.ndarray | list[int]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "links", "joined"])
 
         # Residents come first; visitors then pass by in parts of bounded size.
         host, residents = None, None
@@ -246,17 +271,17 @@ def near_vectors(
                 if residents:
                     yield told(residents[0])
                 host, residents = part["host"][0].as_py(), read(part)
-                _link(*residents, *residents, threshold)
+                yield connected(_link(*residents, *residents, threshold))
             elif residents and host == part["host"][0].as_py():
                 visitors = read(part)
-                _link(*residents, *visitors, threshold)
+                yield connected(_link(*residents, *visitors, threshold))
                 yield told(visitors[0])
         if residents:
             yield told(residents[0])
 
     placed = routed.repartition("host").sortWithinPartitions("host", "visitor")
-    found = materialize(placed.mapInArrow(traverse, "id bigint, links bigint, least bigint"))
-    joined = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    found = materialize(placed.mapInArrow(traverse, "id bigint, links bigint, joined bigint"))
+    joined = components(found.select(F.col("id").alias("a"), F.col("joined").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "linked")
     firsts = (
         same.join(counts, F.col("id") == F.col("linked"), "left")

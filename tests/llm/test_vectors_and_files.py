@@ -25,6 +25,21 @@ def test_near_vectors_match_all_pairs(spark, group):
     assert got[160].component_id == got[0].component_id
 
 
+@pytest.mark.parametrize("group", [10, 2048])
+def test_chains_of_near_vectors_stay_whole(spark, group):
+    arc = np.radians([0, 15, 30, 45])
+    points = np.random.default_rng(3).normal(size=(90, 3))
+    for ids, vectors in (([1, 5, 6, 2], np.stack([np.cos(arc), np.sin(arc)], axis=1)), (list(range(90)), points)):
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        near = unit @ unit.T >= 0.95
+        least = np.array(ids)
+        for _ in ids:
+            least = np.where(near, least, max(ids)).min(axis=1)
+        rows = list(zip(ids, vectors.tolist(), strict=True))
+        got = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), group=group).collect()
+        assert {r.vec_id: (r.component_id, r.kept) for r in got} == {i: (c, i == c) for i, c in zip(ids, least.tolist(), strict=True)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
