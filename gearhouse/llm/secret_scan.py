@@ -3,7 +3,8 @@
 Two models of character pairs are counted, one over random strings and one
 over ordinary identifiers.  A long token that the rules do not cover counts as
 a secret when the random-string model explains it better: the log-likelihood
-ratio per character pair passes a threshold.  Counting is one grouped
+ratio per character pair passes a threshold.  Dates, numbers and drawn lines
+speak for neither model, so tokens made of them do not pass.  Counting is one grouped
 aggregation, scoring one expression per row; no Python runs on the executors.
 """
 
@@ -28,6 +29,15 @@ KINDS = ("assign", "access", "hex", "random")
 # Tokens that the models judge, and the characters they know; others share one place.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_-]{5,}+"
+# Parts of tokens that speak for neither model.  Numbers have at most 19 digits, as 64-bit ids do.
+PLAIN = "|".join(
+    (
+        r"(?<![A-Za-z0-9])[A-Za-z]{1,4}[_-]?[0-9]{5,19}(?![A-Za-z0-9])",  # numbered files: IMG_20240115
+        r"(?:(?<![A-Za-z0-9])|(?<=[0-9]T))[0-9]{1,19}(?:(?![A-Za-z0-9])|T(?=[0-9])|Z(?![A-Za-z0-9]))[+/_=-]?",  # dates and times
+        r"(?<![0-9])[0-9]{5,19}(?![0-9])",  # numbers after a word
+        r"[+/_=-]{3,}|([A-Za-z])\1{3,}",  # drawn lines, one letter over and over
+    )
+)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 PLACES = len(ALPHABET) + 1
 # Character pairs that the overall shares weigh after each first character.
@@ -67,9 +77,9 @@ class MarkovRatio:
     ratios: tuple[float, ...]
 
     def score(self, token: Column) -> Column:
-        """Mean ratio over the token's character pairs; 0 for tokens of one character."""
+        """Mean ratio over the token's character pairs, those of its plain parts being 0; 0 for tokens of one character."""
         table = F.split(F.lit(",".join(f"{x:.4f}" for x in self.ratios)), ",").cast("array<double>")
-        pairs = _pairs(token)
+        pairs = _pairs(F.regexp_replace(token, PLAIN, ""))
         total = F.aggregate(pairs, F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
         return total / F.greatest(F.length(token) - 1, F.lit(1))
 
@@ -124,8 +134,8 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 def secrets(text: Column, model: MarkovRatio, threshold: float = 1.0) -> Column:
     """Spans of known shapes, then random-looking tokens outside them, sorted by start and kind.
 
-    A token must go from a letter to a digit three times, which dates and
-    numbered names do not, and score above ``threshold`` per character pair.  NULL and empty texts have no spans.
+    A token counts when it scores above ``threshold`` per character pair.
+    NULL and empty texts have no spans.
     """
     body = F.coalesce(text, F.lit(""))
     rank = F.array(*map(F.lit, KINDS))
@@ -133,8 +143,7 @@ def secrets(text: Column, model: MarkovRatio, threshold: float = 1.0) -> Column:
     def judge(known: Column) -> Column:
         free = F.filter(
             spans.find(body, TOKEN, "random"),
-            lambda s: s["found"].rlike("(?:[A-Za-z][0-9].*?){3}")
-            & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+            lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
             & (model.score(s["found"]) > threshold),
         )
         keyed = F.transform(
