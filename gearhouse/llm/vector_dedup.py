@@ -32,6 +32,7 @@ GROUP = 2048
 MAX_CENTRES = 4096
 RADII = (1.0, 0.5, 0.25)
 SLACK = 1e-9
+FOUND = "id bigint, links bigint, joined bigint"
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:
@@ -171,37 +172,14 @@ def _link(
     return above
 
 
-def near_vectors(
-    vectors: DataFrame, *, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = 0.95, group: int = GROUP
-) -> DataFrame:
-    """One row per vector: ``vec_id, n_links, component_id, kept``.
-
-    Vectors link when their cosine, in double precision, is at least
-    ``threshold``.  Those that are NULL, empty, zero, of another length than
-    most, or hold NULL or non-finite components link with nothing.
-    ``vec_id`` must be an integer; rows that repeat an id and a vector count
-    as copies, and rows without an id are left out.
-    """
+def _search(usable: DataFrame, dims: int, total: int, threshold: float, group: int) -> DataFrame:
+    """Links of ``total`` different vectors of length ``dims``: counts by id, and ids joined to smaller ones."""
     limit = float(_distance(np.float64(threshold)))
-    rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(embedding).cast("array<double>").alias("v"))
-    rows = rows.where("id is not null")
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    sound = rows.where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).where(norm > 0)
-    # Equal vectors are one, with a number of copies.
-    same = materialize(sound.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    sizes = same.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        alone = rows.select("id").distinct()
-        return alone.select(
-            F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")
-        )
-    dims, total = sizes["n"], sizes["count"]
-    usable = same.where(F.size("v") == dims)
     wanted = min(MAX_CENTRES, -(-total // group))
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(wanted).select("v").collect()
     centres = np.array([row["v"] for row in chosen], dtype=np.float64)
     centres /= np.linalg.norm(centres, axis=1)[:, None]
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = usable.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,7 +258,30 @@ def near_vectors(
             yield told(residents[0])
 
     placed = routed.repartition("host").sortWithinPartitions("host", "visitor")
-    found = materialize(placed.mapInArrow(traverse, "id bigint, links bigint, joined bigint"))
+    return materialize(placed.mapInArrow(traverse, FOUND))
+
+
+def near_vectors(
+    vectors: DataFrame, *, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = 0.95, group: int = GROUP
+) -> DataFrame:
+    """One row per vector: ``vec_id, n_links, component_id, kept``.
+
+    Vectors link when their cosine, in double precision, is at least
+    ``threshold``; only vectors of one length have a cosine.  Those that are
+    NULL, empty, zero, or hold NULL or non-finite components link with nothing.
+    ``vec_id`` must be an integer; rows that repeat an id and a vector count
+    as copies, and rows without an id are left out.
+    """
+    rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(embedding).cast("array<double>").alias("v"))
+    rows = rows.where("id is not null")
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    sound = rows.where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).where(norm > 0)
+    # Equal vectors are one, with a number of copies.
+    same = materialize(sound.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    sizes = same.groupBy(F.size("v").alias("n")).count().where("count > 1").collect()
+    found = vectors.sparkSession.createDataFrame([], FOUND)
+    for size in sizes:
+        found = found.union(_search(same.where(F.size("v") == size["n"]), size["n"], size["count"], threshold, group))
     joined = components(found.select(F.col("id").alias("a"), F.col("joined").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "linked")
     firsts = (

@@ -40,6 +40,14 @@ def test_chains_of_near_vectors_stay_whole(spark, group):
         assert {r.vec_id: (r.component_id, r.kept) for r in got} == {i: (c, i == c) for i, c in zip(ids, least.tolist(), strict=True)}
 
 
+def test_near_vectors_of_every_length(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [1.0], None]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+    assert [r.kept for r in near_vectors(df.where("vec_id > 4")).collect()] == [True, True]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
