@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearhouse.llm import (
+    clusters,
     decontaminate,
     html_text,
     mixing,
@@ -19,6 +20,7 @@ from gearhouse.llm import (
     repeated_text,
     secret_scan,
     spans,
+    spelling,
     toxicity,
     vector_dedup,
 )
@@ -103,6 +105,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, computed on whole numbers so that reruns agree."""
+    return clusters.clusters(_table(spark, folder, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the frequent word that each is probably a misspelling of."""
+    return spelling.variants(spelling.word_counts(_table(spark, folder, "documents")))
+
+
 def _digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of the given kinds, a digest of their places, and all places."""
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
