@@ -80,14 +80,14 @@ def clusters(
     centroids = _points(chosen["v"].combine_chunks(), dims, scale)
 
     for _ in range(rounds if len(centroids) else 0):
-        planes = spark.sparkContext.broadcast(Bisectors(centroids))
+        planes = Bisectors(centroids)
 
         def add(batches: Iterator[pa.RecordBatch], planes=planes) -> Iterator[pa.RecordBatch]:
             # The last column counts the vectors.
-            sums = np.zeros((len(planes.value.centroids), dims + 1), dtype=np.int64)
+            sums = np.zeros((len(planes.centroids), dims + 1), dtype=np.int64)
             for batch in batches:
                 points = _points(batch["v"], dims, scale)
-                np.add.at(sums, planes.value.nearest(points), np.pad(points, ((0, 0), (0, 1)), constant_values=1))
+                np.add.at(sums, planes.nearest(points), np.pad(points, ((0, 0), (0, 1)), constant_values=1))
             cluster, component = np.indices(sums.shape)
             columns = [pa.array(x.ravel()) for x in (cluster, component, sums)]
             yield pa.record_batch(columns, names=["cluster", "component", "total"])
@@ -100,13 +100,13 @@ def clusters(
         centroids = centroids.copy()
         centroids[some] = sums[some, :-1] // sums[some, -1:]
 
-    planes = spark.sparkContext.broadcast(Bisectors(centroids))
+    planes = Bisectors(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _points(batch["v"], dims, scale)
-            cluster = planes.value.nearest(points)
-            away = ((points - planes.value.centroids[cluster]) ** 2).sum(axis=1)
+            cluster = planes.nearest(points)
+            away = ((points - planes.centroids[cluster]) ** 2).sum(axis=1)
             columns = [batch["vec_id"], pa.array(cluster, pa.int32()), pa.array(away)]
             yield pa.record_batch(columns, names=["vec_id", "cluster", "distance"])
 

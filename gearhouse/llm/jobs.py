@@ -17,6 +17,7 @@ from gearhouse.llm import (
     mixing,
     ngram_join,
     pii,
+    pitman_yor,
     repeated_text,
     secret_scan,
     spans,
@@ -105,6 +106,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model of nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model, counts = pitman_yor.train(docs.where(~held_out))
+    return pitman_yor.score(docs, model, counts).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen clusters of the embeddings, computed on whole numbers so that reruns agree."""
     return clusters.clusters(_table(spark, folder, "embeddings"))
