@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from gearhouse.llm.vocabulary import Slice, slices
 from gearhouse.sources.store import materialize
 
-RUN = "[a-zÀ-ÿ]+"
 PARTS = 3
 # Words of one sorted list that are compared at a time, and places of the list handled by one numpy call.
 LIST = 1 << 17
@@ -35,6 +34,13 @@ LIST = 1 << 17
 # --- words and how often they occur -----------------------------------------------
 
 
+def latin(text: np.ndarray) -> np.ndarray:
+    """Which bytes belong to A to Z, in either case, or to U+00C0 to U+00FF, all of which begin with the byte C3."""
+    inside = ((text | 32) >= 97) & ((text | 32) <= 122) | (text == 0xC3)
+    inside[1:] |= text[:-1] == 0xC3
+    return inside
+
+
 def _crc_step() -> np.ndarray:
     """What one more zero byte does to each low byte of a CRC-32."""
     table = np.arange(256, dtype=np.uint32)
@@ -50,8 +56,8 @@ def _checksums(part: Slice, prefixes: list[bytes]) -> np.ndarray:
     length of the second, combined with that of the second: no string is
     built for any place.
     """
-    words = [w.encode() for w in part.words]
-    lengths = np.array([len(w) for w in words])
+    words = part.words.cast(pa.binary()).to_pylist()
+    lengths = np.array([len(w) for w in words], dtype=np.int64)
     own = np.array([zlib.crc32(w) for w in words], dtype=np.uint32)
     moved = np.array([zlib.crc32(p) for p in prefixes], dtype=np.uint32)
     step, out, row = _crc_step(), own[part.ids], part.row
@@ -77,23 +83,21 @@ def word_counts(docs: DataFrame, *, slip: int = 31) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, RUN):
-            if not part.words:
-                continue
+        for part in slices(batches, latin):
             sound = np.ones(len(part.ids), dtype=bool)
             slipped: Counter[str] = Counter()
             if slip:
                 checksum = _checksums(part, [f"{i}:".encode() for i in part.rows["doc_id"].to_pylist()])
                 sound = checksum % slip != 0
-                length = np.array([len(w) for w in part.words])
+                words = part.words.to_pylist()
+                length = np.array([len(w) for w in words], dtype=np.int64)
                 lost = np.stack([part.ids[~sound], checksum[~sound] % length[part.ids[~sound]]])
                 for i, at, n in zip(*(x.tolist() for x in _counted(lost)), strict=True):
-                    slipped[part.words[i][:at] + part.words[i][at + 1 :]] += n
+                    slipped[words[i][:at] + words[i][at + 1 :]] += n
             n = np.bincount(part.ids[sound], minlength=len(part.words))
-            yield pa.record_batch(
-                [pa.array(part.words + list(slipped)), pa.array(np.concatenate([n, list(slipped.values())]).astype(np.int64))],
-                names=["word", "n"],
-            )
+            yield pa.record_batch([part.words, pa.array(n)], names=["word", "n"])
+            columns = [pa.array(list(slipped), pa.string()), pa.array(list(slipped.values()), pa.int64())]
+            yield pa.record_batch(columns, names=["word", "n"])
 
     found = docs.select("doc_id", "text").mapInArrow(count, "word string, n bigint")
     return found.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))

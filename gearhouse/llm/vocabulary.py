@@ -1,4 +1,4 @@
-"""Numbered words of many texts at once, found by a pattern in lower-cased text.
+"""Numbered words of many texts at once, computed on the texts' bytes.
 
 Only A to Z become small letters.  The texts of a task pass by in slices of a
 bounded number of words, each with a list of its own distinct words.
@@ -6,19 +6,16 @@ bounded number of words, each with a list of its own distinct words.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
-# Words of one slice.
-SLICE = 1 << 20
+from gearhouse.llm.words import LOWER, buffers, chunks, words
 
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+# Bytes of the texts of one slice.
+SLICE = 1 << 23
 
 
 @dataclass
@@ -26,7 +23,7 @@ class Slice:
     """Rows of one batch, their distinct words, and which word each place of each text holds."""
 
     rows: pa.RecordBatch
-    words: list[str]
+    words: pa.Array
     ids: np.ndarray
     ends: np.ndarray
 
@@ -36,18 +33,24 @@ class Slice:
         return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
 
 
-def slices(batches: Iterator[pa.RecordBatch], pattern: str, *, last: str | None = None, size: int = SLICE) -> Iterator[Slice]:
-    """Words of the column ``text``, NULL counting as empty; every text ends with the word ``last``, if given."""
-    find = re.compile(pattern).findall
+def slices(batches: Iterator[pa.RecordBatch], inside: Callable[[np.ndarray], np.ndarray], *, last: str | None = None) -> Iterator[Slice]:
+    """Words of the column ``text``, NULL counting as empty; ``inside`` tells which bytes belong to words.
+
+    Every text ends with the word ``last``, if given, which no text may hold.
+    """
     for batch in batches:
-        first, numbers, found, ends, held = 0, defaultdict(count().__next__), [], [], 0
-        for row, text in enumerate(batch["text"]):
-            words = find((text.as_py() or "").encode().translate(_LOWER).decode())
+        for first, end in chunks(buffers(batch["text"])[1], SLICE):
+            rows = batch.slice(first, end - first)
+            data, offsets = buffers(rows["text"])
+            parts = [(w.codes, w.start + offsets[w.first], w.end + offsets[w.first]) for w in words(rows["text"], inside)]
+            codes, start, stop = (np.concatenate(c) for c in zip(*parts, strict=True))
+            _, one, ids = np.unique(codes, return_index=True, return_inverse=True)
+            # The letters of one occurrence of each word, on end.
+            bounds = np.concatenate([[0], np.cumsum(stop[one] - start[one])])
+            letters = LOWER[data[np.arange(bounds[-1]) + np.repeat(start[one] - bounds[:-1], np.diff(bounds))]]
+            found = pa.StringArray.from_buffers(len(one), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters))
+            ends = np.searchsorted(start, offsets[1:])
             if last is not None:
-                words.append(last)
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            held += len(words)
-            ends.append(held)
-            if held >= size or row == len(batch) - 1:
-                yield Slice(batch.slice(first, len(ends)), list(numbers), np.concatenate(found), np.array(ends))
-                first, numbers, found, ends, held = row + 1, defaultdict(count().__next__), [], [], 0
+                ids = np.insert(ids, ends, len(one))
+                found, ends = pa.concat_arrays([found, pa.array([last])]), ends + np.arange(1, len(ends) + 1)
+            yield Slice(rows, found, ids, ends)

@@ -7,7 +7,7 @@ bytes, so no text is decoded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,8 @@ U64 = np.uint64
 # Bytes handled at a time: the working arrays then stay in the processor's cache.
 CHUNK = 1 << 17
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[65:91] = _IN_WORD[128:] = True
 
@@ -90,13 +90,13 @@ class Words:
     prefixes: Prefixes
 
 
-def words(texts: pa.Array) -> Iterator[Words]:
-    """All words of all texts, some texts at a time."""
+def words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = _IN_WORD.__getitem__) -> Iterator[Words]:
+    """All words of all texts, some texts at a time; ``in_word`` tells which bytes belong to words."""
     data, offsets = buffers(texts)
     for first, last in chunks(offsets):
         raw = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
-        inside = _IN_WORD[raw]
+        inside = in_word(raw)
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
@@ -106,7 +106,7 @@ def words(texts: pa.Array) -> Iterator[Words]:
         opens[cuts] = inside[cuts]
         closes[cuts - 1] = inside[cuts - 1]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        prefixes = Prefixes(_LOWER[raw])
+        prefixes = Prefixes(LOWER[raw])
         yield Words(
             first, last, start, end, prefixes.codes(start, end), np.searchsorted(start, bounds), prefixes
         )
