@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import arrivals, checks, explore, gold, insights, reports, silver, warehouse
+from gearhouse.plans import arrivals, checks, explore, forecasts, gold, insights, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
 from gearhouse.sources.store import Warehouse, load_time, materialize, scratch_root
@@ -549,6 +549,24 @@ def reconcile_sources(spark: SparkSession, source_dir: str, as_of: dt.date = REP
     return insights.reconcile_sources(WarehouseRun(spark, source_dir, as_of).silver)
 
 
+# --- forecasts ------------------------------------------------------------------
+
+
+def forecast_category_sales(
+    spark: SparkSession, source_dir: str, first_month: dt.date = dt.date(2024, 1, 1), as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Monthly revenue per product category, forecast for the six months from ``first_month`` on."""
+    r = WarehouseRun(spark, source_dir, as_of)
+    return forecasts.category_sales(r.fact_with("category"), r.dim_products, first_month)
+
+
+def predict_repeat_orders(
+    spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 1, 1), as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Each customer's chance of a further order in the six months from ``cutoff`` on."""
+    return forecasts.repeat_orders(WarehouseRun(spark, source_dir, as_of).fact, cutoff)
+
+
 # --- arrivals -------------------------------------------------------------------
 
 

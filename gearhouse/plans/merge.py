@@ -2,19 +2,16 @@
 
 The merged table is what the silver customer rules give over the old and the
 new raw rows together: one row per customer id, the newest record winning.
-The extract is cleansed on its own first (newest record per id within it),
-then competes with the stored row of each id:
+Ties between records of one date are decided on raw values, which cleansing
+changes; so the warehouse keeps, beside silver customers, the raw record that
+each row comes from.  An extract competes with those records:
 
-* a later ``cst_create_date`` wins, and any date beats NULL;
-* on equal dates, the record that sorts first on key, names and codes wins;
-  stored rows hold cleansed values, so this tie is decided on cleansed values;
-* on a full tie the stored row stays, with its original stamp, so merging the
-  same extract twice changes nothing.
+* where a new record wins, it is cleansed and takes the row's place;
+* all other rows stay as they are, with their load stamp; on a full tie the
+  stored record wins, so merging the same extract twice changes nothing.
 
 The merge is one union and one per-id top-1 window (planned as a group limit,
-so each map task forwards at most one row per id).  The new version of the
-table is written beside the old one and takes its place only when complete, so
-a merge that fails can be run again.
+so each map task forwards at most one row per id).  Both tables change together.
 """
 
 from __future__ import annotations
@@ -24,32 +21,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.operators.windows import latest_per_key
 from gearhouse.plans import silver
-from gearhouse.sources.store import load_time, replace_table
+from gearhouse.sources.store import Warehouse, load_time, materialize
 
-_SOURCE = "__from_extract"
+CUSTOMERS = "crm_cust_info"
+#: The raw record behind each row of silver customers.
+RECORDS = "crm_cust_info_records"
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Newest cleansed record per ``cst_id`` over stored and incoming rows."""
-    cols = stored.columns
-    both = stored.select(*cols, F.lit(0).alias(_SOURCE)).unionByName(
-        incoming.select(*cols, F.lit(1).alias(_SOURCE))
-    )
-    order = (
-        [F.col("cst_create_date").desc_nulls_last()]
-        + [F.col(c).asc_nulls_first() for c in silver.CUSTOMER_COLUMNS[1:6]]
-        + [F.col(_SOURCE).asc()]
-    )
-    return latest_per_key(both, ["cst_id"], order).drop(_SOURCE)
+def store_customers(spark: SparkSession, wh: Warehouse, bronze: DataFrame, loaded_at: dt.datetime) -> None:
+    """Replace silver customers, and the raw records that they come from, in full."""
+    with wh.change(spark):
+        wh.write(silver.newest_customers(bronze.select(*silver.CUSTOMER_COLUMNS)), "silver", RECORDS)
+        wh.write(silver.clean_customers(wh.read(spark, "silver", RECORDS), loaded_at), "silver", CUSTOMERS)
 
 
 def merge_customer_feed(
-    spark: SparkSession, table_path: str, extract: DataFrame, loaded_at: dt.datetime | None = None
+    spark: SparkSession, wh: Warehouse, extract: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
-    """Merge raw customer rows into the silver customer table at ``table_path``; return the table."""
-    stored = spark.read.parquet(table_path)
-    incoming = silver.customers(extract, loaded_at or load_time())
-    replace_table(merge_latest(stored, incoming), table_path)
-    return spark.read.parquet(table_path)
+    """Merge raw customer rows into the silver customers of a warehouse; return the merged table."""
+    with wh.change(spark, load=True):
+        stored = wh.read(spark, "silver", CUSTOMERS)
+        records = wh.read(spark, "silver", RECORDS).withColumn("from_extract", F.lit(0))
+        incoming = extract.select(*silver.CUSTOMER_COLUMNS, F.lit(1).alias("from_extract"))
+        merged = materialize(silver.newest_customers(records.unionByName(incoming)))
+        won = merged.where("from_extract = 1").drop("from_extract")
+        kept = stored.join(won.select("cst_id"), "cst_id", "left_anti")
+        new = silver.clean_customers(won, loaded_at or load_time())
+        wh.write(kept.select(*new.columns).unionByName(new), "silver", CUSTOMERS)
+        wh.write(merged.drop("from_extract"), "silver", RECORDS)
+    return wh.read(spark, "silver", CUSTOMERS)

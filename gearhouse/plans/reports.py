@@ -22,6 +22,10 @@ from gearhouse.operators.cleanse import assign_segments
 from gearhouse.plans.gold import enrich
 
 
+#: Distinct counts of the product report and the fact columns that they count.
+DISTINCT = {"total_orders": "order_number", "total_customers": "customer_key"}
+
+
 def age_band(age) -> F.Column:
     """Age bands; NULL ages fall through to the last band."""
     return assign_segments(
@@ -57,10 +61,9 @@ def product_segment(total_sales) -> F.Column:
     )
 
 
-def report_customers(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per customer with dated sales; lines without a customer form one NULL-key row."""
-    as_of_col = F.lit(as_of)
-    per_customer = (
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """Sums over each customer's dated lines, from which its report row follows."""
+    return (
         fact.filter(F.col("order_date").isNotNull())
         .groupBy("customer_key")
         .agg(
@@ -72,7 +75,29 @@ def report_customers(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date)
             F.min("order_date").alias("first_order_date"),
         )
     )
-    joined = enrich(per_customer, customers_dim, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"])
+
+
+def _merged(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Totals of two sets of lines together: sums add up, first and last dates compare."""
+    how = {"last_order_date": F.max, "first_order_date": F.min}
+    sums = [how.get(c, F.sum)(c).alias(c) for c in stored.columns if c != key]
+    return stored.unionByName(new).groupBy(key).agg(*sums)
+
+
+def add_customer_totals(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customer totals after ``lines`` joined the fact that ``stored`` sums up."""
+    return _merged(stored, customer_totals(lines), "customer_key")
+
+
+def report_customers(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per customer with dated sales; lines without a customer form one NULL-key row."""
+    return customer_report(customer_totals(fact), customers_dim, as_of)
+
+
+def customer_report(totals: DataFrame, customers_dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """The customer report from :func:`customer_totals`."""
+    as_of_col = F.lit(as_of)
+    joined = enrich(totals, customers_dim, "customer_key", ["customer_number", "first_name", "last_name", "birthdate"])
     age = years_between_calendar(F.col("birthdate"), as_of_col).cast("int")
     lifespan = months_between_calendar(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     staged = joined.select(
@@ -111,24 +136,57 @@ def report_customers(fact: DataFrame, customers_dim: DataFrame, as_of: dt.date)
     )
 
 
-def report_products(fact: DataFrame, products_dim: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per product with sales, undated lines included; lines without a product form one NULL-key row."""
-    as_of_col = F.lit(as_of)
+def product_totals(fact: DataFrame) -> DataFrame:
+    """Sums and distinct counts over each product's lines, from which its report row follows."""
     unit_price = F.when(F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity"))
-    per_product = with_distinct_counts(
+    return with_distinct_counts(
         fact,
         ["product_key"],
         [
             F.sum("sales_amount").cast("bigint").alias("total_sales"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.avg(unit_price).alias("mean_unit_price"),
+            F.sum(unit_price).alias("unit_prices"),
+            F.count(unit_price).alias("priced_lines"),
             F.count(F.lit(1)).alias("lines"),
             F.max("order_date").alias("last_order_date"),
             F.min("order_date").alias("first_order_date"),
         ],
-        {"total_orders": "order_number", "total_customers": "customer_key"},
+        DISTINCT,
     )
-    joined = enrich(per_product, products_dim, "product_key", ["product_name", "category", "subcategory", "cost"])
+
+
+def add_product_totals(stored: DataFrame, fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Product totals after ``lines`` joined ``fact``, which ``stored`` sums up.
+
+    Orders and customers that a product had before do not count again.  They
+    are looked up in the fact by a semi-join with the new lines, which Spark
+    broadcasts while they are few, so that the fact is read but not shuffled.
+    """
+    new = product_totals(lines)
+    for name, column in DISTINCT.items():
+        pairs = lines.select("product_key", column).where(F.col(column).isNotNull()).distinct()
+        known = pairs.select(F.col("product_key").alias("of_product"), F.col(column).alias("known"))
+        before = fact.select("product_key", column).join(
+            known, F.col("product_key").eqNullSafe(F.col("of_product")) & (F.col(column) == F.col("known")), "left_semi"
+        )
+        again = before.distinct().groupBy(F.col("product_key").alias("of_product")).agg(F.count("*").alias("again"))
+        new = (
+            new.join(again, F.col("product_key").eqNullSafe(F.col("of_product")), "left")
+            .withColumn(name, F.col(name) - F.coalesce("again", F.lit(0)))
+            .drop("of_product", "again")
+        )
+    return _merged(stored, new, "product_key")
+
+
+def report_products(fact: DataFrame, products_dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per product with sales, undated lines included; lines without a product form one NULL-key row."""
+    return product_report(product_totals(fact), products_dim, as_of)
+
+
+def product_report(totals: DataFrame, products_dim: DataFrame, as_of: dt.date) -> DataFrame:
+    """The product report from :func:`product_totals`."""
+    as_of_col = F.lit(as_of)
+    joined = enrich(totals, products_dim, "product_key", ["product_name", "category", "subcategory", "cost"])
     lifespan = months_between_calendar(F.col("first_order_date"), F.col("last_order_date")).cast("int")
     staged = joined.select(
         "product_key",
@@ -140,7 +198,7 @@ def report_products(fact: DataFrame, products_dim: DataFrame, as_of: dt.date) ->
         (F.col("total_sales") - F.col("cost").cast("bigint") * F.col("lines")).alias("total_profit"),
         "total_quantity",
         "total_customers",
-        round_half_away(F.col("mean_unit_price"), 1).alias("avg_selling_price"),
+        round_half_away(F.try_divide("unit_prices", "priced_lines"), 1).alias("avg_selling_price"),
         "last_order_date",
         lifespan.alias("product_lifespan"),
         months_between_calendar(F.col("last_order_date"), as_of_col).cast("int").alias("recency"),

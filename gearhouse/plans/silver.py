@@ -34,20 +34,32 @@ CUSTOMER_COLUMNS = [
 ]
 
 
-def customers(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
-    """Cleansed CRM customers, one row per non-NULL ``cst_id``.
+def newest_customers(bronze: DataFrame) -> DataFrame:
+    """The raw CRM record that counts for each non-NULL ``cst_id``.
 
-    The newest record wins (NULL dates lose); ties go to the record that sorts
-    first on the raw key, names and codes, NULLs first.  Names are trimmed,
-    marital status and gender decoded; ``cst_key`` is kept as is.
+    The newest one wins (NULL dates lose); ties go to the record that sorts
+    first on the raw key, names and codes, NULLs first.  Further columns of
+    ``bronze`` stay with their record and, in ascending order, decide what ties in all of these.
     """
-    raw = cleanse.drop_missing(bronze.select(*CUSTOMER_COLUMNS), ["cst_id"])
-    newest = latest_per_key(
-        raw,
+    extra = [c for c in bronze.columns if c not in CUSTOMER_COLUMNS]
+    return latest_per_key(
+        cleanse.drop_missing(bronze.select(*CUSTOMER_COLUMNS, *extra), ["cst_id"]),
         ["cst_id"],
         [F.col("cst_create_date").desc_nulls_last()]
-        + [F.col(c).asc_nulls_first() for c in CUSTOMER_COLUMNS[1:6]],
+        + [F.col(c).asc_nulls_first() for c in [*CUSTOMER_COLUMNS[1:6], *extra]],
     )
+
+
+def customers(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
+    """Cleansed CRM customers, one row per non-NULL ``cst_id``: its newest record.
+
+    Names are trimmed, marital status and gender decoded; ``cst_key`` is kept as is.
+    """
+    return clean_customers(newest_customers(bronze.select(*CUSTOMER_COLUMNS)), loaded_at)
+
+
+def clean_customers(newest: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
+    """Cleansed form of raw customer records, one row each."""
     cleaned = newest.select(
         "cst_id",
         "cst_key",

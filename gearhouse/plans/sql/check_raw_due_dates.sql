@@ -1,3 +1,3 @@
 SELECT nullif(sls_due_dt, 0) AS sls_due_dt
 FROM crm_sales_details
-WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101
+WHERE sls_due_dt NOT BETWEEN 19000101 AND 20500101

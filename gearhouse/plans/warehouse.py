@@ -2,15 +2,15 @@
 
 ``refresh`` runs the whole chain in dependency order:
 
-1. ``load_bronze``   - parse all six CSV feeds in full into staging, then replace the bronze tables;
+1. ``load_bronze``   - parse all six CSV feeds in full and replace the bronze tables;
 2. ``load_silver``   - rebuild the six silver tables from bronze with one load stamp;
 3. ``publish_gold``  - store both dimensions, then the fact over the stored
    dimensions, then both reports, and register the five relations by name;
 4. ``store_audit``   - put the audits that the silver and gold loads leave into one table.
 
-Every step replaces its tables in full, so a run that stops part-way is
-repaired by running again from the start, and two complete runs leave the
-same relations.
+Each step makes its tables visible together when it ends, and ``refresh`` those
+of all steps; a run that stops part-way leaves everything as it was and can
+start again, and two complete runs leave the same relations.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import checks, explore, gold, reports, silver
+from gearhouse.plans import checks, explore, gold, merge, reports, silver
 from gearhouse.sources.feeds import read_feeds
 from gearhouse.sources.schemas import FEEDS, GOLD_RELATIONS, bronze_schema
-from gearhouse.sources.store import Warehouse, load_time, scratch_root
+from gearhouse.sources.store import Warehouse, load_time
 
 SILVER_NAMES = FEEDS
 AUDIT_TABLE = "quality_audit"
@@ -65,22 +65,12 @@ def stored_counts(spark: SparkSession, wh: Warehouse, layer: str, tables: tuple[
 def load_bronze(spark: SparkSession, feed_paths: Mapping[str, str], wh: Warehouse) -> DataFrame:
     """Replace the six bronze tables with typed copies of the CSV feeds.
 
-    Each feed is parsed once, in full, into Parquet in the shared scratch
-    folder; a malformed line fails that write (``FAILFAST``) before any bronze
-    table is touched, so a bad feed leaves every bronze table as it was.  Only
-    when all six are staged are the bronze tables replaced from the staged
-    Parquet, which is much cheaper to read than CSV.  Returns
-    ``table_name, row_count`` of the stored tables.
+    A malformed line fails the load (``FAILFAST``), which then changes no bronze
+    table.  Returns ``table_name, row_count`` of the stored tables.
     """
-    staging = scratch_root(spark, "bronze-staging")
     feeds = read_feeds(spark, feed_paths)
-    _run_together([lambda t=t: feeds[t].write.parquet(f"{staging}/{t}") for t in FEEDS])
-    _run_together(
-        [
-            lambda t=t: wh.write(spark.read.schema(bronze_schema(t)).parquet(f"{staging}/{t}"), "bronze", t)
-            for t in FEEDS
-        ]
-    )
+    with wh.change(spark):
+        _run_together([lambda t=t: wh.write(feeds[t], "bronze", t) for t in FEEDS])
     return stored_counts(spark, wh, "bronze", FEEDS, "table_name")
 
 
@@ -104,8 +94,14 @@ def load_silver(
     """
     stamp = loaded_at or load_time()
     tables = silver.build(dict(bronze), as_of, stamp)
-    _run_together([lambda n=n: wh.write(tables[n], "silver", n) for n in SILVER_NAMES])
-    wh.write(checks.audit(checks.silver_checks(bronze, read_layer(spark, wh, "silver"), as_of)), "audit", "silver")
+    with wh.change(spark):
+        _run_together(
+            [lambda: merge.store_customers(spark, wh, bronze[merge.CUSTOMERS], stamp)]
+            + [lambda n=n: wh.write(tables[n], "silver", n) for n in SILVER_NAMES if n != merge.CUSTOMERS]
+        )
+        # The feeds are complete again: earlier extracts are in them or can be added anew.
+        wh.extracts(spark).clear()
+        wh.write(checks.audit(checks.silver_checks(bronze, read_layer(spark, wh, "silver"), as_of)), "audit", "silver")
     return stored_counts(spark, wh, "silver", SILVER_NAMES, "table_name")
 
 
@@ -126,29 +122,45 @@ def publish_gold(
     audit read the stored fact and dimensions.  Returns ``relation_name, row_count``.
     """
     s = dict(silver_tables)
-    _run_together(
-        [
-            lambda: wh.write(
-                gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers"
-            ),
-            lambda: wh.write(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products"),
-        ]
-    )
-    customers_dim = wh.read(spark, "gold", "dim_customers")
-    products_dim = wh.read(spark, "gold", "dim_products")
-    wh.write(gold.fact_sales(s["crm_sales_details"], customers_dim, products_dim), "gold", "fact_sales")
-    fact = wh.read(spark, "gold", "fact_sales")
-    _run_together(
-        [
-            lambda: wh.write(reports.report_customers(fact, customers_dim, as_of), "gold", "report_customers"),
-            lambda: wh.write(reports.report_products(fact, products_dim, as_of), "gold", "report_products"),
-            lambda: wh.write(checks.audit(checks.gold_checks(customers_dim, products_dim, fact)), "audit", "gold"),
-        ]
-    )
-    wh.register(spark, namespace, "gold", GOLD_RELATIONS)
+    with wh.change(spark):
+        _run_together(
+            [
+                lambda: wh.write(
+                    gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customers"
+                ),
+                lambda: wh.write(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_products"),
+            ]
+        )
+        customers_dim = wh.read(spark, "gold", "dim_customers")
+        products_dim = wh.read(spark, "gold", "dim_products")
+        wh.write(gold.fact_sales(s["crm_sales_details"], customers_dim, products_dim), "gold", "fact_sales")
+        fact = wh.read(spark, "gold", "fact_sales")
+        _run_together(
+            [
+                lambda: wh.write(reports.customer_totals(fact), "gold", "customer_totals"),
+                lambda: wh.write(reports.product_totals(fact), "gold", "product_totals"),
+                lambda: wh.write(checks.audit(checks.gold_checks(customers_dim, products_dim, fact)), "audit", "gold"),
+            ]
+        )
+        store_reports(spark, wh, as_of)
+        wh.register(spark, namespace, "gold", GOLD_RELATIONS)
     return stored_counts(spark, wh, "gold", GOLD_RELATIONS, "relation_name")
 
 
+def store_reports(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> None:
+    """Write both KPI reports from the stored totals and dimensions."""
+
+    def read(table: str) -> DataFrame:
+        return wh.read(spark, "gold", table)
+
+    customers = reports.customer_report(read("customer_totals"), read("dim_customers"), as_of)
+    products = reports.product_report(read("product_totals"), read("dim_products"), as_of)
+    with wh.change(spark):
+        _run_together(
+            [lambda: wh.write(customers, "gold", "report_customers"), lambda: wh.write(products, "gold", "report_products")]
+        )
+
+
 def store_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """One table with one row per check, from the audits of the last silver and gold loads."""
     wh.write(wh.read(spark, "audit", "silver").unionByName(wh.read(spark, "audit", "gold")), "audit", AUDIT_TABLE)
@@ -174,7 +186,8 @@ def explore_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """
     names = ("fact_sales", "dim_products", "dim_customers")
     found = explore.gold_analyses(*(wh.read(spark, "gold", n) for n in names))
-    _run_together([lambda n=n: wh.write(found[n], "explore", n) for n in found])
+    with wh.change(spark):
+        _run_together([lambda n=n: wh.write(found[n], "explore", n) for n in found])
     return _union(
         [
             wh.read(spark, "explore", name).select(
@@ -201,13 +214,20 @@ def refresh(
     ``as_of`` is always passed in; the clock only provides the load stamp.
     Returns ``layer, relation_name, row_count`` for the seventeen relations.
     """
-    load_bronze(spark, feed_paths, wh)
-    load_silver(spark, read_layer(spark, wh, "bronze"), wh, as_of, loaded_at)
-    publish_gold(spark, read_layer(spark, wh, "silver"), wh, as_of, namespace)
-    store_audit(spark, wh)
+    with wh.change(spark, load=True):
+        load_bronze(spark, feed_paths, wh)
+        load_silver(spark, read_layer(spark, wh, "bronze"), wh, as_of, loaded_at)
+        publish_gold(spark, read_layer(spark, wh, "silver"), wh, as_of, namespace)
+        store_audit(spark, wh)
     return stored_relation_counts(spark, wh)
 
 
+def undo_load(spark: SparkSession, wh: Warehouse, namespace: str = "gold") -> None:
+    """Put all relations of all layers back to what they were before the latest load, at once."""
+    wh.undo(spark)
+    wh.register(spark, namespace, "gold", GOLD_RELATIONS)
+
+
 def stored_relations(spark: SparkSession, wh: Warehouse) -> dict[tuple[str, str], DataFrame]:
     """The seventeen stored relations keyed by (layer, name)."""
     rel = {("bronze", t): wh.read(spark, "bronze", t) for t in FEEDS}

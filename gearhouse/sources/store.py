@@ -8,8 +8,10 @@ is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,24 +82,6 @@ def append_once(batch: DataFrame, staged: str, table: str) -> None:
             raise OSError(f"could not move {file.getPath()} into {table}")
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Put ``df`` in the place of the table at ``table``, which ``df`` may read.
-
-    The new version is complete before the old one is touched; a failed write
-    leaves the table as it was.  The old version stays beside it under a name
-    with ``.before-``, to be aged out.
-    """
-    files, to_path = _files(df.sparkSession, table)
-    run = uuid.uuid4().hex
-    new, old = f"{table.rstrip('/')}.new-{run}", f"{table.rstrip('/')}.before-{run}"
-    df.write.parquet(new)
-    if not files.rename(to_path(table), to_path(old)):
-        raise OSError(f"could not set aside {table}")
-    if not files.rename(to_path(new), to_path(table)):
-        files.rename(to_path(old), to_path(table))
-        raise OSError(f"could not replace {table}")
-
-
 def stamp_load(df: DataFrame, loaded_at: dt.datetime | Column, column: str = "dwh_create_date") -> DataFrame:
     """Append the load stamp as ``timestamp_ntz``.
 
@@ -117,29 +101,155 @@ def load_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one warehouse: ``<root>/<layer>/<table>`` in Parquet."""
-
-    root: str
+    """Versioned tables below one root folder, changed all at once or not at all.
+
+    A table consists of Parquet folders that never change once written.  Which
+    folders make up each table stands in a version file under ``_versions``;
+    the one with the highest number holds.  A change writes its folders first
+    and then moves its version file into place, so readers see all of
+    it or nothing, and a stopped change leaves only folders that nobody reads.
+    Folders of earlier versions stay, for :meth:`undo`, until they are aged
+    out.  One change may run at a time; a second one fails when it ends.
+
+    A folder ``<root>/<layer>/<table>`` that no version names, such as one
+    filled by a stream, is read as it is.
+    """
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+    def __init__(self, root: str) -> None:
+        self.root = root.rstrip("/")
+        self._open: dict | None = None
+        self._names: list[tuple[str, str, tuple[str, ...]]] = []
+
+    # --- versions ---
+
+    def _version_path(self, number: int, ending: str = "json") -> str:
+        return f"{self.root}/_versions/{number:08d}.{ending}"
+
+    def _number(self, spark: SparkSession) -> int:
+        """The highest version, 0 before the first."""
+        files, to_path = _files(spark, self.root)
+        folder = to_path(f"{self.root}/_versions")
+        if not files.exists(folder):
+            return 0
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0] != "."), default=0)
+
+    def _version(self, spark: SparkSession, number: int) -> dict:
+        if number == 0:
+            return {"tables": {}, "extracts": [], "before": None}
+        files, to_path = _files(spark, self.root)
+        stream = files.open(to_path(self._version_path(number)))
+        try:
+            return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _state(self, spark: SparkSession) -> dict:
+        return self._open or self._version(spark, self._number(spark))
+
+    def _put(self, spark: SparkSession, path: str, text: str) -> None:
+        """Create a small file with all of its text at once; fails if it exists."""
+        files, to_path = _files(spark, path)
+        draft = to_path(f"{self.root}/_versions/.{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if files.exists(to_path(path)) or not files.rename(draft, to_path(path)):
+            raise OSError(f"{path} exists: another change of this warehouse ended first")
+
+    @contextmanager
+    def change(self, spark: SparkSession, load: bool = False) -> Iterator[None]:
+        """Everything written inside becomes visible together at the end; after an error nothing does.
+
+        Reads through this object see what is written so far.  ``load`` marks
+        a load that :meth:`undo` can take back.  A change within another is part of it.
+        """
+        if self._open is not None:
+            yield
+            return
+        number = self._number(spark)
+        state = self._version(spark, number)
+        if load:
+            files, to_path = _files(spark, self.root)
+            if not files.exists(to_path(self._version_path(number + 1, "started"))):
+                self._put(spark, self._version_path(number + 1, "started"), "")
+            state["before"] = number
+        self._open = state
+        try:
+            yield
+            self._put(spark, self._version_path(number + 1), json.dumps(state))
+        except BaseException:
+            self._names = []
+            raise
+        finally:
+            self._open = None
+        names, self._names = self._names, []
+        for name in names:
+            self.register(spark, *name)
+
+    def undo(self, spark: SparkSession) -> None:
+        """Give every table the folders it had before the latest load, finished or not.
+
+        Raises, and changes nothing, if no complete load came before it.
+        """
+        number = self._number(spark)
+        state = self._version(spark, number)
+        files, to_path = _files(spark, self.root)
+        if number and files.exists(to_path(self._version_path(number + 1, "started"))):
+            # That load never ended: its tables were never seen.
+            earlier = state
+        elif state["before"]:
+            earlier = self._version(spark, state["before"])
+        else:
+            raise ValueError(f"{self.root} has no earlier complete load")
+        self._put(spark, self._version_path(number + 1), json.dumps(earlier))
+
+    # --- tables ---
 
     def write(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace one table in full (truncate-and-insert semantics)."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace one table in full; ``df`` may read the old one."""
+        with self.change(df.sparkSession):
+            self._open["tables"][f"{layer}/{table}"] = [self._store(df, layer, table)]
+
+    def add(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Add rows to a table without touching those it has; returns the added rows as stored."""
+        spark = df.sparkSession
+        with self.change(spark):
+            added = self._store(df, layer, table)
+            files, to_path = _files(spark, self.root)
+            stored = [f for f in self._folders(spark, layer, table) if files.exists(to_path(f"{self.root}/{f}"))]
+            self._open["tables"][f"{layer}/{table}"] = [*stored, added]
+        return spark.read.parquet(f"{self.root}/{added}")
+
+    def _store(self, df: DataFrame, layer: str, table: str) -> str:
+        folder = f"{layer}/{table}.{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _folders(self, spark: SparkSession, layer: str, table: str) -> list[str]:
+        return self._state(spark)["tables"].get(f"{layer}/{table}", [f"{layer}/{table}"])
+
+    def paths(self, spark: SparkSession, layer: str, table: str) -> list[str]:
+        """The folders that make up a table, the latest last."""
+        return [f"{self.root}/{folder}" for folder in self._folders(spark, layer, table)]
 
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(layer, table))
+        return spark.read.parquet(*self.paths(spark, layer, table))
+
+    def extracts(self, spark: SparkSession) -> list[str]:
+        """Ids of the extracts added since the last full load; inside a change the list can be added to."""
+        return self._state(spark)["extracts"]
 
     def register(self, spark: SparkSession, namespace: str, layer: str, tables: tuple[str, ...]) -> None:
-        """Make stored tables queryable as ``<namespace>.<table>`` in Spark SQL."""
-        location = f"{self.root.rstrip('/')}/_catalog/{namespace}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+        """Make stored tables queryable as ``<namespace>.<table>`` in Spark SQL; within a change, when it ends."""
+        if self._open is not None:
+            self._names.append((namespace, layer, tables))
+            return
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/_catalog/{namespace}.db'")
         for table in tables:
-            spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-            spark.sql(
-                f"CREATE TABLE `{namespace}`.`{table}` USING parquet "
-                f"LOCATION '{self.path(layer, table)}'"
-            )
+            name = f"`{namespace}`.`{table}`"
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+                spark.sql(f"DROP TABLE {name}")
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self.paths(spark, layer, table))
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {parts}")

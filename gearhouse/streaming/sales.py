@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gearhouse.plans import silver
 from gearhouse.sources.schemas import bronze_schema
-from gearhouse.sources.store import append_once, scratch_root
+from gearhouse.sources.store import Warehouse, append_once, scratch_root
 
 SALES = "crm_sales_details"
 
@@ -111,10 +111,10 @@ def _extract(source_dir: str) -> str:
 def stream_sales_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream the sales extract in ``source_dir`` into a silver sales table; return the table."""
     base = root or scratch_root(spark, "sales-ingest")
-    table = f"{base}/silver/{SALES}"
-    query = ingest_sales(spark, _extract(source_dir), table, f"{base}/_checkpoints/ingest", "*.parquet")
+    wh = Warehouse(base)
+    query = ingest_sales(spark, _extract(source_dir), wh.paths(spark, "silver", SALES)[-1], f"{base}/_checkpoints/ingest", "*.parquet")
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return wh.read(spark, "silver", SALES)
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

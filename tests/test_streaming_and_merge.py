@@ -85,18 +85,18 @@ def test_merge_customer_feed(spark, scratch):
         (4, "CU4", " Di ", "Fox", "x", "f", d(2023, 1, 1)),
         (None, "CU5", "No", "Id", "M", "M", d(2023, 1, 1)),
     ]
-    table = os.path.join(scratch, "silver_customers")
+    wh = store.Warehouse(scratch)
     first_stamp, second_stamp = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
-    silver.customers(spark.createDataFrame(old_rows, CUST), first_stamp).write.parquet(table)
-    merged = merge.merge_customer_feed(spark, table, spark.createDataFrame(new_rows, CUST), second_stamp)
+    merge.store_customers(spark, wh, spark.createDataFrame(old_rows, CUST), first_stamp)
+    merged = merge.merge_customer_feed(spark, wh, spark.createDataFrame(new_rows, CUST), second_stamp)
     cols = [c for c in merged.columns if c != "dwh_create_date"]
     want = silver.customers(spark.createDataFrame(old_rows + new_rows, CUST), second_stamp)
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     stamps = {r.cst_id: r.dwh_create_date for r in merged.collect()}
     assert stamps == {1: second_stamp, 2: first_stamp, 3: first_stamp, 4: second_stamp}
 
-    before = sorted(map(tuple, spark.read.parquet(table).collect()))
-    again = merge.merge_customer_feed(spark, table, spark.createDataFrame(new_rows, CUST), dt.datetime(2026, 1, 1))
+    before = sorted(map(tuple, merged.collect()))
+    again = merge.merge_customer_feed(spark, wh, spark.createDataFrame(new_rows, CUST), dt.datetime(2026, 1, 1))
     assert sorted(map(tuple, again.collect())) == before
     assert again.filter(F.col("cst_id").isNull()).count() == 0
 
@@ -123,12 +123,12 @@ def test_append_once_survives_a_stop_between_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/table").count() == 40
 
 
-def test_failed_replacement_leaves_the_table(spark, scratch):
-    table = f"{scratch}/table"
-    spark.range(5).write.parquet(table)
-    broken = spark.read.parquet(table).selectExpr("id", "raise_error('stop') as x")
-    with pytest.raises(Exception, match="stop"):
-        store.replace_table(broken, table)
-    assert spark.read.parquet(table).count() == 5
-    store.replace_table(spark.read.parquet(table).where("id < 3"), table)
-    assert spark.read.parquet(table).count() == 3
+def test_merge_decides_ties_on_raw_values(spark, scratch):
+    day = dt.date(2020, 1, 1)
+    # Made-up records of one day: cleansing trims the names and so turns their order round.
+    records = [(1, "CU1", "Ann", "Lee", "M", "F", day), (1, "CU1", " Bea", "Lee", "S", "F", day), (2, "CU2", None, "Day", "S", "M", None)]
+    for old, new in ((records[:1], records[1:]), (records[1:], records[:1])):
+        wh = store.Warehouse(f"{scratch}/{len(old)}")
+        merge.store_customers(spark, wh, spark.createDataFrame(old, CUST), dt.datetime(2024, 1, 1))
+        merged = merge.merge_customer_feed(spark, wh, spark.createDataFrame(new, CUST), dt.datetime(2024, 1, 2))
+        assert {r.cst_id: (r.cst_firstname, r.cst_marital_status) for r in merged.collect()} == {1: ("Bea", "Single"), 2: (None, "Single")}
