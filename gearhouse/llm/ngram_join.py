@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from gearhouse.llm.components import components
 from gearhouse.llm.id_filter import id_filter, passing, slot
 from gearhouse.llm.runs import runs
-from gearhouse.llm.words import U64, mix, words
+from gearhouse.llm.words import U64, mix, portions, words
 from gearhouse.sources.store import materialize
 
 
@@ -80,7 +80,7 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
         random = np.random.default_rng(5)
         factors = random.integers(0, 2**63, size, dtype=np.uint64) * U64(2) + U64(1)
         masks = random.integers(0, 2**63, size, dtype=np.uint64)
-        for batch in batches:
+        for batch in portions(batches):
             docs_, same, values = [], [], []
             texts = pc.utf8_lower(pc.fill_null(batch["text"].cast(pa.large_string()), ""))
             for part in words(texts):
@@ -209,8 +209,7 @@ def _verify(docs: DataFrame, signed: DataFrame, forest: Forest, depth: int) -> D
     needed = docs.sparkSession.sparkContext.broadcast(id_filter(units, "doc"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = passing(batch, needed.value)
+        for batch in portions(passing(b, needed.value) for b in batches):
             grams = pa.array([s.tobytes() for s in _sets(batch["text"], forest.n)], pa.binary())
             yield pa.record_batch([batch["doc"], grams], names=["doc", "grams"])
 

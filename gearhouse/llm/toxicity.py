@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearhouse.llm.words import U64, Words, buffers, chunks, words
+from gearhouse.llm.words import U64, Words, buffers, chunks, portions, words
 from gearhouse.sources.store import materialize
 
 # What a character may stand for in a disguised word.
@@ -189,7 +189,7 @@ def learn(labelled: DataFrame, model: np.ndarray, *, text: str = "text", label:
 
     def toxic_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
-        for batch in batches:
+        for batch in portions(batches):
             places = [p for _, p in _places(batch["text"], channel.value, known)]
             yield pa.record_batch([pa.array(places, pa.list_(pa.int32()))], names=["places"])
 
@@ -203,7 +203,7 @@ def learn(labelled: DataFrame, model: np.ndarray, *, text: str = "text", label:
     def clean_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
         total = np.zeros(1 << PLACE_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             for _, places in _places(batch["text"], channel.value, known):
                 total[places] += 1
         seen = np.flatnonzero(total * several.value)
@@ -222,10 +222,9 @@ def learn(labelled: DataFrame, model: np.ndarray, *, text: str = "text", label:
     first = np.searchsorted(place[order], np.arange((1 << PLACE_BITS) + 1))
     begins = np.searchsorted(owner, np.arange(len(lists) + 1))
     open_ = np.ones(len(lists), dtype=bool)
-    least = max(2, len(lists) // 250)
     while True:
         best = int(np.argmax(np.where(chances > 0.5, left * chances**8, 0)))
-        if left[best] < least or chances[best] <= 0.5:
+        if left[best] < 2 or chances[best] <= 0.5:
             return result.astype(np.float32)
         result[best] = chances[best]
         for text_no in owner[order[first[best] : first[best + 1]]]:
@@ -244,7 +243,7 @@ def score(docs: DataFrame, model: np.ndarray, chances: np.ndarray, *, text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, known = SimpleNamespace(**shared.value), {}
-        for batch in batches:
+        for batch in portions(batches, text):
             scores = np.zeros(len(batch))
             for part in _plain_words(batch[text], learned, known):
                 owner, place = _features(part)

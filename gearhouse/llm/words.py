@@ -77,6 +77,13 @@ def chunks(offsets: np.ndarray, size: int = CHUNK) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that copies of a batch stay small."""
+    for batch in batches:
+        for first, last in chunks(buffers(batch[column])[1], size):
+            yield batch.slice(first, last - first)
+
+
 @dataclass
 class Words:
     """Words of texts ``first`` to ``last``: bytes, code and number of each, and where each text's words begin."""
