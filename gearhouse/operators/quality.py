@@ -51,36 +51,36 @@ def null_or_negative(df: DataFrame, col: str) -> DataFrame:
     return df.filter(c.isNull() | (c < 0)).select(col)
 
 
+def after_any(earlier: str, later: Sequence[str]) -> Column:
+    """Whether ``earlier`` is after any of ``later``; NULL comparisons never match."""
+    return F.greatest(*[F.coalesce(F.col(earlier) > F.col(c), F.lit(False)) for c in later], F.lit(False))
+
+
 def dates_out_of_order(df: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
-    """Whole rows where ``earlier`` is after any of ``later`` (NULL comparisons never match)."""
-    cond = None
-    for c in later:
-        term = F.col(earlier) > F.col(c)
-        cond = term if cond is None else cond | term
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    """Whole rows where ``earlier`` is after any of ``later``."""
+    return df.filter(after_any(earlier, later))
 
 
-def invalid_int_dates(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:
-    """``yyyymmdd`` numbers that are at most 0, not eight characters, or outside ``[lo, hi]``.
+def outside(col: str, lo: int, hi: int) -> Column:
+    """Whether a number lies outside ``[lo, hi]``; NULL does not."""
+    return F.coalesce(~F.col(col).between(lo, hi), F.lit(False))
 
-    NULLs are not reported; 0 is returned as NULL.
-    """
-    c = F.col(col)
-    bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > hi) | (c < lo)
-    return df.filter(bad).select(F.nullif(c, F.lit(0)).alias(col))
 
+def invalid_int_dates(df: DataFrame, col: str, lo: int, hi: int) -> DataFrame:
+    """``yyyymmdd`` numbers outside ``[lo, hi]``; NULLs are not reported, and 0 is returned as NULL."""
+    return df.filter(outside(col, lo, hi)).select(F.nullif(F.col(col), F.lit(0)).alias(col))
 
-def inconsistent_amounts(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
-    """Distinct (sales, quantity, price) where any is NULL or at most 0, or sales != quantity x price.
 
-    The product is taken in 64 bits.
-    """
+def inconsistent(sales: str, qty: str, price: str) -> Column:
+    """Whether any of the three is NULL or at most 0, or sales != quantity x price, in 64 bits."""
     s, q, p = F.col(sales), F.col(qty), F.col(price)
-    bad = (
-        s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-        | (s.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
-    )
-    return df.filter(bad).select(sales, qty, price).distinct()
+    sound = (s > 0) & (q > 0) & (p > 0) & (s.cast("bigint") == q.cast("bigint") * p.cast("bigint"))
+    return ~F.coalesce(sound, F.lit(False))
+
+
+def inconsistent_amounts(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
+    """Distinct (sales, quantity, price) that are :func:`inconsistent`."""
+    return df.filter(inconsistent(sales, qty, price)).select(sales, qty, price).distinct()
 
 
 def out_of_range(df: DataFrame, col: str, lo: object, hi: object) -> DataFrame:

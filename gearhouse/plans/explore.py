@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gearhouse.functions import truncating_div
 from gearhouse.functions import months_between_calendar
+from gearhouse.operators.aggregates import with_distinct_counts
 from gearhouse.operators.ranking import ranked, top_k
 from gearhouse.plans.gold import enrich
 
@@ -128,20 +129,13 @@ def revenue_by_country(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
 
 
 def monthly_sales_trend(fact: DataFrame) -> DataFrame:
-    """Revenue, quantity, distinct orders and distinct customers per order month.
-
-    Lines are first summed per order and customer, from which both are counted.
-    """
-    per_order = (
-        fact.filter(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("order_month"), "order_number", "customer_key")
-        .agg(_sum64("sales_amount").alias("__sales"), _sum64("quantity").alias("__qty"))
-    )
-    return per_order.groupBy("order_month").agg(
-        _sum64("__sales").alias("total_sales"),
-        _sum64("__qty").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    """Revenue, quantity, distinct orders and distinct customers per order month."""
+    dated = fact.filter(F.col("order_date").isNotNull()).withColumn("order_month", F.trunc("order_date", "month"))
+    return with_distinct_counts(
+        dated,
+        ["order_month"],
+        [_sum64("sales_amount").alias("total_sales"), _sum64("quantity").alias("total_quantity")],
+        {"total_orders": "order_number", "total_customers": "customer_key"},
     )
 
 

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import arrivals, checks, explore, forecasts, gold, insights, reports, silver, warehouse
+from gearhouse.plans import arrivals, checks, explore, forecasts, gold, insights, quarantine, reports, silver, warehouse
 from gearhouse.sources.feeds import read_extracts, read_table
 from gearhouse.sources.schemas import FEEDS
 from gearhouse.sources.store import Warehouse, load_time, materialize, scratch_root
@@ -87,7 +87,7 @@ class WarehouseRun:
 
     @cached_property
     def report_products(self) -> DataFrame:
-        return reports.report_products(self.stored_fact, self.dim_products, self.as_of)
+        return reports.report_products(self.fact, self.dim_products, self.as_of)
 
     def relations(self) -> dict[tuple[str, str], DataFrame]:
         """The seventeen warehouse relations of this run, keyed by (layer, name)."""
@@ -99,7 +99,7 @@ class WarehouseRun:
                 ("gold", "dim_products"): self.dim_products,
                 ("gold", "fact_sales"): self.stored_fact,
                 ("gold", "report_customers"): reports.report_customers(self.stored_fact, self.dim_customers, self.as_of),
-                ("gold", "report_products"): self.report_products,
+                ("gold", "report_products"): reports.report_products(self.stored_fact, self.dim_products, self.as_of),
             }
         )
         return rel
@@ -488,6 +488,26 @@ def flat_sales(
     return warehouse.publish_flat_sales(spark, wh, namespace)
 
 
+def sales_cube(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None,
+    namespace: str = "gold",
+) -> DataFrame:
+    """Publish gold with sales totals at every level of time, product group and country."""
+    wh = Warehouse(root or scratch_root(spark))
+    publish_gold(spark, source_dir, as_of, wh.root, namespace)
+    return warehouse.publish_sales_cube(spark, wh, namespace)
+
+
+def quarantine_sales(
+    spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None
+) -> DataFrame:
+    """Set aside the sales lines that fail a quality check, with the reasons."""
+    r = WarehouseRun(spark, source_dir, as_of)
+    wh = Warehouse(root or scratch_root(spark))
+    customers, products = _customer_rows(spark, source_dir, as_of), _product_rows(spark, source_dir)
+    return quarantine.quarantine_sales(spark, wh, r.bronze["crm_sales_details"], customers, products, r.loaded_at)
+
+
 def explore_gold(
     spark: SparkSession, source_dir: str, as_of: dt.date = REPORT_DATE, root: str | None = None,
     namespace: str = "gold",
@@ -512,7 +532,8 @@ def reconcile_layers(spark: SparkSession, source_dir: str, as_of: dt.date = REPO
     """Row counts and sales totals reconciled between the layers and reports."""
     r = WarehouseRun(spark, source_dir, as_of)
     customers = reports.report_customers(r.stored_fact, r.dim_customers, as_of)
-    return warehouse.reconcile_layers(r.bronze, r.silver, r.stored_fact, customers, r.report_products)
+    products = reports.report_products(r.stored_fact, r.dim_products, as_of)
+    return warehouse.reconcile_layers(r.bronze, r.silver, r.stored_fact, customers, products)
 
 
 # --- trends ---------------------------------------------------------------------

@@ -95,24 +95,28 @@ def products(bronze: DataFrame) -> DataFrame:
     return derive_end_dates(df, F.col("__history"), "prd_start_dt", "__version", "prd_end_dt").drop("__history", "__version")
 
 
-def sales(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
-    """Cleansed sales lines: three ``yyyymmdd`` numbers become dates, amounts are repaired.
-
-    A pure projection: no shuffle, one output row per input row.
-    """
+def sales_columns() -> list[Column]:
+    """The columns of silver sales, load stamp apart, over raw sales lines."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    df = bronze.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
+    return [
+        F.col("sls_ord_num"),
+        F.col("sls_prd_key"),
+        F.col("sls_cust_id"),
         parse_yyyymmdd("sls_order_dt").alias("sls_order_dt"),
         parse_yyyymmdd("sls_ship_dt").alias("sls_ship_dt"),
         parse_yyyymmdd("sls_due_dt").alias("sls_due_dt"),
         cleanse.repaired_sales(s, q, p).alias("sls_sales"),
-        "sls_quantity",
+        F.col("sls_quantity"),
         cleanse.repaired_price(s, q, p).alias("sls_price"),
-    )
-    return stamp_load(df, loaded_at)
+    ]
+
+
+def sales(bronze: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
+    """Cleansed sales lines: three ``yyyymmdd`` numbers become dates, amounts are repaired.
+
+    A pure projection: no shuffle, one output row per input row.
+    """
+    return stamp_load(bronze.select(*sales_columns()), loaded_at)
 
 
 def demographics(bronze: DataFrame, as_of: dt.date, loaded_at: dt.datetime | Column) -> DataFrame:

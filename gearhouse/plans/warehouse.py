@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearhouse.plans import checks, explore, gold, merge, reports, silver
+from gearhouse.plans import checks, cube, explore, gold, merge, reports, silver
 from gearhouse.sources.feeds import read_feeds
 from gearhouse.sources.schemas import FEEDS, GOLD_RELATIONS, bronze_schema
 from gearhouse.sources.store import Warehouse, load_time
@@ -178,6 +178,16 @@ def publish_flat_sales(spark: SparkSession, wh: Warehouse, namespace: str = "gol
     return wh.read(spark, "gold", "flat_sales")
 
 
+def publish_sales_cube(spark: SparkSession, wh: Warehouse, namespace: str = "gold") -> DataFrame:
+    """Store the sales totals of all levels as ``sales_cube``, and register it."""
+    lines = wh.read(spark, "gold", "fact_sales")
+    lines = gold.enrich(lines, wh.read(spark, "gold", "dim_customers"), "customer_key", ["country"])
+    lines = gold.enrich(lines, wh.read(spark, "gold", "dim_products"), "product_key", ["category", "subcategory"])
+    wh.write(cube.sales_cube(lines), "gold", "sales_cube")
+    wh.register(spark, namespace, "gold", ("sales_cube",))
+    return wh.read(spark, "gold", "sales_cube")
+
+
 def explore_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Run the exploratory analyses on the published gold relations and store each under its name.
 
