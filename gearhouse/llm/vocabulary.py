@@ -15,7 +15,7 @@ import pyarrow as pa
 from gearhouse.llm.words import LOWER, buffers, chunks, words
 
 # Bytes of the texts of one slice.
-SLICE = 1 << 24
+SLICE = 1 << 23
 
 
 @dataclass
