@@ -91,7 +91,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses, card and phone numbers in every document, confirmed by their checksums."""
     docs = _table(spark, folder, "documents")
-    return _digest(docs.select("doc_id", pii.personal_data(F.col("text")).alias("found")), ("email", "ip", "card", "phone"))
+    found = docs.select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    return _digest(found, ("email", "ip", "card", "phone"), F.array_join(F.col("found.score").cast("array<string>"), ",").alias("scores"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,12 +133,13 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.variants(spelling.word_counts(_table(spark, folder, "documents")))
 
 
-def _digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts of the given kinds, a digest of their places, and all places."""
+def _digest(found: DataFrame, kinds: tuple[str, ...], *more: Column) -> DataFrame:
+    """Counts of the given kinds, a digest of their places, all places, and further columns."""
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     return found.select(
         "doc_id",
         *(spans.count(F.col("found"), kind).alias(f"n_{kind}") for kind in kinds),
         F.sha2(spans.listing(base), 256).alias("base_sha256"),
         spans.listing(F.col("found")).alias("spans"),
+        *more,
     )
