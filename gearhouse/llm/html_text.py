@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
 
-# Comments, and elements whose content is no text, count as one part; unclosed ones run to the end.
+# Most that tags, or asides within an article, can take off between two pieces of text: less than a word of content gains.
+GAP = 0.2
+
+# Comments, and elements whose content is no text, count as one part; unclosed ones run to the end, self-closed ones are empty.
 PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg)\b(?![^<>]*/>).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[a-zA-Z!?/][^>]*(?:>|\Z)|[^<]+|<",
     re.S | re.I,
 )
@@ -36,7 +39,8 @@ HOLDERS = frozenset(
     "html head title body header footer nav aside main article section div form ul ol table figure menu dialog button".split()
 )
 INLINE = frozenset(
-    "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr"
+    " script style noscript template textarea select svg".split()
 )
 # What holders are for when no labelled page shows it.
 ASIDE = re.compile(
@@ -65,7 +69,7 @@ def parts(page: str) -> Iterator[tuple[str, str, str, bool]]:
                         while (closed := stack.pop()[0]) != name:
                             labels -= closed in LABEL
                         labels -= name in LABEL
-                else:
+                elif not m[4].endswith("/"):
                     named = " ".join(sorted({w for found in NAMED.findall(m[4]) for w in "".join(found).lower().split()}))
                     above = stack[-1][1]
                     own = above if ASIDE.search(above) and name not in LABEL else f"{name} {named}".strip()
@@ -119,15 +123,20 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     """Text of the best run: blocks in page order joined by an empty line, "" if no word scores above zero."""
     row = []
     best, best_from, best_to = 0.0, 0, 0
-    total, start = 0.0, 0
-    for kind, value, holder, _ in parts(page or ""):
+    total, start, spent = 0.0, 0, 0.0
+    for kind, value, holder, labelled in parts(page or ""):
         if kind == "text":
             value = " ".join(html.unescape(value).split()) if not value.isspace() else ""
             weight = scores.get(f"in {holder}", -1.0 if ASIDE.search(holder) else 0.5)
             # An aside inside the content must not outweigh even a single word after it.
-            gain = max(weight * (value.count(" ") + 1), -0.2) if value else 0.0
+            gain = max(weight * (value.count(" ") + 1), -GAP) if value else 0.0
         else:
             weight, gain = 0.0, scores.get(f"tag {value}", -0.01)
+        if gain > 0:
+            spent = 0.0
+        elif kind != "text" or labelled:
+            gain = max(gain, spent - GAP)
+            spent -= gain
         if total <= 0:
             total, start = 0.0, len(row)
         total += gain
