@@ -83,7 +83,7 @@ def mix(
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document: ``doc_id, source, size, source_size, target, taken``.
+    """One row per document: ``doc_id, size, source_size, target, taken, source``.
 
     ``size`` counts the text's tokens between white space, 0 for NULL and empty
     texts; ``taken`` counts the tokens the mix takes, repeats included, and is
@@ -112,6 +112,9 @@ def mix(
     spent = running_total(
         timed.drop("plan_source", "place", "sent"), [], ["finish", "doc_id", "turn", "source", "size"], "size", "total"
     )
-    return spent.groupBy("doc_id", "source", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("total") <= budget, F.col("size")).otherwise(0)).alias("taken")
+    taken = F.sum(F.when(F.col("total") <= budget, F.col("size")).otherwise(0)).alias("taken")
+    return (
+        spent.groupBy("doc_id", "source", "size", "source_size", "target")
+        .agg(taken)
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
     )

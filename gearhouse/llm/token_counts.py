@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gearhouse.sources.store import materialize
+
 BLOCK_BYTES = 32 << 20
 
 
@@ -54,15 +56,16 @@ def document_lengths(
                     ends = np.append(ends, size)  # the rest of the file ends with it
                 yield pa.record_batch([pa.array([file]), pa.array([start]), pa.array([ends])], names=["file", "start", "ends"])
 
-    found = blocks.mapInArrow(search, "file string, start bigint, ends array<bigint>").where(F.size("ends") > 0)
+    found = materialize(blocks.mapInArrow(search, "file string, start bigint, ends array<bigint>").where(F.size("ends") > 0))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: the last separator and the number of separators before it.
-    stitched = found.select(
+    # The scan sees one short row per block: its last separator and their number.
+    borders = found.select("file", "start", F.element_at("ends", -1).alias("end"), F.size("ends").alias("n")).select(
         "file",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)).alias("last"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
-        "ends",
+        "start",
+        F.coalesce(F.max("end").over(before), F.lit(-1)).alias("last"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"),
     )
+    stitched = found.join(borders, ["file", "start"])
     begins = F.concat(F.array("last"), F.slice("ends", F.lit(1), F.size("ends") - 1))
     return stitched.select("file", "earlier", F.posexplode(F.arrays_zip(begins.alias("begin"), F.col("ends").alias("end")))).select(
         "file",

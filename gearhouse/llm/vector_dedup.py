@@ -178,6 +178,7 @@ def _search(usable: DataFrame, dims: int, total: int, threshold: float, group: i
     wanted = min(MAX_CENTRES, -(-total // group))
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(wanted).select("v").collect()
     centres = np.array([row["v"] for row in chosen], dtype=np.float64)
+    centres /= np.abs(centres).max(axis=1)[:, None]  # squares of very small or large components would not fit
     centres /= np.linalg.norm(centres, axis=1)[:, None]
     shared = usable.sparkSession.sparkContext.broadcast(centres)
 
@@ -274,8 +275,8 @@ def near_vectors(
     """
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(embedding).cast("array<double>").alias("v"))
     rows = rows.where("id is not null")
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    sound = rows.where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).where(norm > 0)
+    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = rows.where(finite & F.exists("v", lambda x: x != 0))
     # Equal vectors are one, with a number of copies.
     same = materialize(sound.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     sizes = same.groupBy(F.size("v").alias("n")).count().where("count > 1").collect()

@@ -48,6 +48,13 @@ def test_near_vectors_of_every_length(spark):
     assert [r.kept for r in near_vectors(df.where("vec_id > 4")).collect()] == [True, True]
 
 
+def test_near_vectors_of_any_magnitude(spark):
+    vectors = [[1e-170, 0.0], [1e-170, 0.0], [1e-320, 0.0], [1e200, 1e199], [0.0, 1e-200], [0.0, -0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df).collect()}
+    assert got == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 4: (0, 4), 5: (0, 5)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
