@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gearhouse.llm.components import components
+from gearhouse.llm.runs import runs
 from gearhouse.llm.token_counts import document_lengths
-from gearhouse.llm.vector_dedup import near_vectors
+from gearhouse.llm.vector_dedup import group_size, near_vectors
 
 
-@pytest.mark.parametrize("group", [20, 2048])
+@pytest.mark.parametrize("group", [2, 20, 2048])
 def test_near_vectors_match_all_pairs(spark, group):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(120, 8))
@@ -40,6 +42,14 @@ def test_chains_of_near_vectors_stay_whole(spark, group):
         assert {r.vec_id: (r.component_id, r.kept) for r in got} == {i: (c, i == c) for i, c in zip(ids, least.tolist(), strict=True)}
 
 
+def test_vectors_visit_few_groups_and_pass_by_in_parts():
+    assert all(total / group_size(total, 64) < 33 for total in (10_000, 600_000, 2_000_000))
+    assert group_size(10**9, 64) * 64 * 8 <= 1 << 25
+    batches = [pa.record_batch({"k": k, "i": i}) for k, i in (([1, 1, 2], [0, 1, 2]), ([2, 2, 2, 2], [3, 4, 5, 6]), ([2, 3], [7, 8]))]
+    assert [t["i"].to_pylist() for t in runs(iter(batches), ["k"])] == [[0, 1], [2, 3, 4, 5, 6, 7], [8]]
+    assert [t["i"].to_pylist() for t in runs(iter(batches), ["k"], 2)] == [[0, 1], [2, 3], [4, 5], [6, 7], [8]]
+
+
 def test_near_vectors_of_every_length(spark):
     vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [1.0], None]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
