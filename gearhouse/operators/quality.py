@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearhouse.sources.store import materialize
+
 from gearhouse.functions import untrimmed as _untrimmed
 
 DUPLICATE_COUNT = "duplicate_count"
@@ -92,21 +94,20 @@ def out_of_range(df: DataFrame, col: str, lo: object, hi: object) -> DataFrame:
 def orphans(fact: DataFrame, links: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """Fact rows whose key has no row in a dimension, with one flag per link.
 
-    ``links`` holds ``(fact_key, dimension, dimension_key, flag_name)``.  Each
-    dimension is reduced to its distinct keys before the left join, so a
-    repeated dimension key cannot repeat fact rows; a NULL fact key is always
-    missing.  A row is reported once even when several links are missing.
+    ``links`` holds ``(fact_key, dimension, dimension_key, flag_name)``.  Only
+    the distinct keys of the fact are compared with a dimension; those that it
+    lacks, mostly none, are stored, so that Spark need not move the fact to
+    find their rows.  ``fact`` is read once for each link and once more.  A
+    NULL fact key is always missing.  A row is reported once even when several
+    links are missing.
     """
     out = fact
     flags = []
     for fact_key, dim, dim_key, flag in links:
-        found = f"__found_{flag}"
-        keys = dim.select(F.col(dim_key).alias(f"__key_{flag}")).distinct().withColumn(found, F.lit(True))
-        out = out.join(keys, F.col(fact_key) == F.col(f"__key_{flag}"), "left").drop(f"__key_{flag}")
-        flags.append((found, flag))
-    missing = [F.col(found).isNull().alias(flag) for found, flag in flags]
-    cond = None
-    for found, _ in flags:
-        term = F.col(found).isNull()
-        cond = term if cond is None else cond | term
-    return out.filter(cond).select(*fact.columns, *missing)
+        unknown = f"__unknown_{flag}"
+        keys = fact.select(F.col(fact_key).alias(unknown)).where(F.col(unknown).isNotNull()).distinct()
+        lacking = materialize(keys.join(dim.select(F.col(dim_key).alias("__key")), F.col(unknown) == F.col("__key"), "left_anti"))
+        out = out.join(lacking, F.col(fact_key) == F.col(unknown), "left")
+        flags.append((F.col(fact_key).isNull() | F.col(unknown).isNotNull()).alias(flag))
+    names = [flag for *_, flag in links]
+    return out.select(*fact.columns, *flags).where(F.greatest(*names) if len(names) > 1 else F.col(names[0]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gearhouse.functions import join_key
 from gearhouse.operators import quality
+from gearhouse.operators.joins import left_join
 from gearhouse.plans import checks, silver
 from gearhouse.sources.store import Warehouse, materialize, stamp_load
 
@@ -20,11 +21,12 @@ def judge(raw: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) ->
     dimensions, so that a repeated key repeats no line.
     """
     cleansed = silver.sales_columns()
-    lines = raw.select(F.struct(*raw.columns).alias("raw"), F.struct(*cleansed).alias("cleansed"), *cleansed)
-    customers = customers_dim.select(F.col("customer_id").alias("known_customer")).distinct()
+    customers = customers_dim.select(F.col("customer_id").alias("sls_cust_id"), F.col("customer_id").alias("known_customer")).distinct()
     products = products_dim.select(join_key("product_number").alias("known_product")).distinct()
-    found = lines.join(customers, F.col("sls_cust_id") == F.col("known_customer"), "left").join(
-        products, join_key("sls_prd_key") == F.col("known_product"), "left"
+    # Lines move as they came; their cleansed form follows where they end.
+    found = left_join(raw, customers, "sls_cust_id").join(products, join_key("sls_prd_key") == F.col("known_product"), "left")
+    found = found.select(
+        F.struct(*raw.columns).alias("raw"), F.struct(*cleansed).alias("cleansed"), *cleansed, "known_customer", "known_product"
     )
     failed = {
         "check_orphan_sales": F.col("known_customer").isNull() | F.col("known_product").isNull(),
