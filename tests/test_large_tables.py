@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gearhouse.operators.joins import frequent_keys, left_join
+from gearhouse.plans import gold
 from gearhouse.plans.cube import CELL, sales_cube
 
 
@@ -18,6 +19,23 @@ def test_left_join_keeps_rows_of_frequent_keys_apart(spark):
     assert left_join(lines.where("line < 0"), table, "k").count() == 0
 
 
+def test_lines_move_to_their_customers_with_short_product_keys(spark):
+    day = dt.date(2023, 5, 3)
+    sales = spark.createDataFrame(
+        [("o1", "P-1 ", 1, day, day, day, 6, 2, 3), ("o1", "p-1", 9, day, day, day, 6, 2, 3), ("o2", None, None, None, day, day, 5, 1, 5)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date,"
+        "sls_sales int, sls_quantity int, sls_price int",
+    )
+    customers = spark.createDataFrame([(1, 1), (2, 1)], "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(4, "P-1")], "product_key bigint, product_number string")
+    fact = gold.fact_sales(sales, customers, products)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "sls_cust_id" in last and "__pnum" not in last
+    got = [(r.order_number, r.product_key, r.customer_key) for r in fact.collect()]
+    assert sorted(got, key=str) == sorted([("o1", 4, 1), ("o1", 4, 2), ("o1", 4, None), ("o2", None, None)], key=str)
+
+
 def test_cube_counts_an_order_once_in_each_level(spark):
     day, later = dt.date(2023, 5, 3), dt.date(2024, 5, 9)
     rows = [
