@@ -105,3 +105,10 @@ def test_extracts_in_any_order_equal_a_full_load(spark, scratch, bronze, monkeyp
     assert {t: rows(wh.read(spark, *t)) for t in TABLES} == before
     extracts.apply_sales_extract(spark, wh, sales.where(~early), "all", AS_OF, namespace="gold_versions")
     assert {t: rows(wh.read(spark, *t)) for t in TABLES} == want
+
+
+def test_tables_are_stored_small(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    wh.write(spark.range(5), "gold", "numbers")
+    files = wh.read(spark, "gold", "numbers").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
