@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from gearhouse.operators.aggregates import with_distinct_counts
 from gearhouse.operators.joins import frequent_keys, left_join
 from gearhouse.plans import gold
 from gearhouse.plans.cube import CELL, sales_cube
@@ -36,6 +39,15 @@ def test_lines_move_to_their_customers_with_short_product_keys(spark):
     assert sorted(got, key=str) == sorted([("o1", 4, 1), ("o1", 4, 2), ("o1", 4, None), ("o2", None, None)], key=str)
 
 
+def test_distinct_counts_that_nobody_reads_are_left_out(spark):
+    lines = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (None, "b", 3), (None, None, 4), (2, None, 5)], "k bigint, o string, v int")
+    counted = with_distinct_counts(lines, ["k"], [F.sum("v").alias("total")], {"orders": "o", "values": "v"})
+    assert sorted(map(tuple, counted.collect()), key=str) == [(1, 3, 1, 2), (2, 5, 0, 1), (None, 7, 1, 2)]
+    summary = counted.agg(F.sum("total"), F.count("k"))
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and summary.first()[:] == (15, 2)
+
+
 def test_cube_counts_an_order_once_in_each_level(spark):
     day, later = dt.date(2023, 5, 3), dt.date(2024, 5, 9)
     rows = [
