@@ -64,3 +64,9 @@ def test_customer_ids_filtered_at_the_scan(plans):
 
 def test_small_dimensions_are_broadcast(plans):
     assert plans["fact_sales"][0].count("BroadcastHashJoin") >= 2
+
+
+def test_product_report_looks_customers_up_once(spark, data_dir):
+    # Both distinct counts and the sums read lines that have their customers already.
+    report = jobs.report_products(spark, str(data_dir / "sf0.001"))
+    assert "sls_cust_id" not in report._jdf.queryExecution().optimizedPlan().toString()
