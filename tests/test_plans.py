@@ -70,3 +70,10 @@ def test_product_report_looks_customers_up_once(spark, data_dir):
     # Both distinct counts and the sums read lines that have their customers already.
     report = jobs.report_products(spark, str(data_dir / "sf0.001"))
     assert "sls_cust_id" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_baskets_are_told_apart_after_customers_are_found(spark, data_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(jobs.insights, "products_bought_together", lambda lines, products: given.append(lines))
+    jobs.products_bought_together(spark, str(data_dir / "sf0.001"))
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
