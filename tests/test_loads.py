@@ -161,3 +161,20 @@ def test_flat_sales_and_stored_analyses(spark, scratch):
     wh.write(wh.read(spark, "gold", "dim_products").limit(0), "silver", "crm_prd_info")
     assert sorted(map(tuple, warehouse.explore_gold(spark, wh).collect()), key=repr) == first
     assert wh.read(spark, "explore", "distinct_countries").count() == 2
+
+
+def test_flat_sales_and_fact_move_lines_to_customers_once(spark, scratch, monkeypatch):
+    feeds = write_feeds(scratch, FEED_TEXT)
+    wh = Warehouse(os.path.join(scratch, "wh"))
+    warehouse.refresh(spark, feeds, wh, AS_OF, "gold_once")
+    fact = sorted(map(repr, wh.read(spark, "gold", "fact_sales").collect()))
+    flat = sorted(map(repr, warehouse.publish_flat_sales(spark, wh, "gold_once").collect()))
+
+    joined = []
+    join = warehouse.gold.left_join
+    for module in (warehouse, warehouse.gold):
+        monkeypatch.setattr(module, "left_join", lambda df, table, key, often=None: joined.append(key) or join(df, table, key, often))
+    warehouse.publish_gold(spark, warehouse.read_layer(spark, wh, "silver"), wh, AS_OF, "gold_once", flat=True)
+    assert joined == ["sls_cust_id", "product_key"]
+    assert sorted(map(repr, wh.read(spark, "gold", "fact_sales").collect())) == fact
+    assert sorted(map(repr, spark.table("gold_once.flat_sales").collect())) == flat
